@@ -16,7 +16,7 @@ from surveyspark.functions.text import _col, trim_spaces_and_tabs
 
 # A code reads as a number when it is an optional sign, ASCII digits and an
 # optional fraction, after stripping outer spaces and tabs.
-NUMERIC_CODE_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+NUMERIC_CODE_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def recode(c: Column | str, mapping: Mapping[str, str]) -> Column:

@@ -35,7 +35,7 @@ def trim_spaces_and_tabs(c: Column | str) -> Column:
 
 def is_ascii_digits(c: Column | str) -> Column:
     """True when the value is non-empty and only ASCII digits 0-9."""
-    return _col(c).rlike("^[0-9]+$")
+    return _col(c).rlike(r"\A[0-9]+\z")
 
 
 def sanitize_name(name: str) -> str:

@@ -33,7 +33,7 @@ LOWEST_INCOMES = ("01", "02")
 TOP_INCOME = "11"
 
 # A body-mass index is four ASCII digits holding BMI x 100.
-BMI_PATTERN = "^[0-9]{4}$"
+BMI_PATTERN = r"\A[0-9]{4}\z"
 
 
 def _is(col: str, value: str):
