@@ -15,7 +15,7 @@ WITH clean AS (
         ai_ben, survey_length, survey_ease, work_exp, industry, ic_or_pm, converted_comp_yearly
     FROM dev_responses
 ),
-fact AS (
+dev_fact AS (
     SELECT response_id, country, age, ed_level AS education_level,
         employment AS employment_status, remote_work, dev_type AS developer_type, org_size,
         years_code AS years_coding, years_code_pro AS years_coding_professional,
@@ -35,7 +35,7 @@ fact AS (
 
 INGEST_DEVELOPER_SURVEY_SQL = DEVELOPER_FACT_CTE + "SELECT * FROM clean"
 
-SURVEY_RESPONSES_FACT_SQL = DEVELOPER_FACT_CTE + "SELECT * FROM fact"
+SURVEY_RESPONSES_FACT_SQL = DEVELOPER_FACT_CTE + "SELECT * FROM dev_fact"
 
 STAGE_DEVELOPER_SURVEY_SQL = DEVELOPER_FACT_CTE + """
 SELECT response_id, country, age, ed_level AS education_level, employment AS employment_status,
@@ -53,7 +53,7 @@ FROM clean
 """
 
 EMPLOYMENT_CATEGORY_COUNTS_SQL = DEVELOPER_FACT_CTE + """,
-c AS (SELECT employment_category, remote_work, count(*) AS n FROM fact
+c AS (SELECT employment_category, remote_work, count(*) AS n FROM dev_fact
       GROUP BY employment_category, remote_work),
 t AS (SELECT *, sum(n) OVER () AS a FROM c)
 SELECT employment_category, remote_work, CAST(n AS BIGINT) AS n,
@@ -62,7 +62,7 @@ FROM t
 """
 
 LANGUAGE_POPULARITY_SQL = DEVELOPER_FACT_CTE + """,
-ans AS (SELECT row_number() OVER () AS rid, languages_used FROM fact
+ans AS (SELECT row_number() OVER () AS rid, languages_used FROM dev_fact
         WHERE languages_used IS NOT NULL AND languages_used <> 'NA'),
 opts AS (SELECT DISTINCT rid, language
          FROM (SELECT rid, unnest(string_split(languages_used, ';')) AS language FROM ans)
@@ -76,7 +76,7 @@ FROM c, tot
 """
 
 AI_SENTIMENT_BY_DEVTYPE_SQL = DEVELOPER_FACT_CTE + """,
-c AS (SELECT developer_type, ai_sentiment, count(*) AS n FROM fact
+c AS (SELECT developer_type, ai_sentiment, count(*) AS n FROM dev_fact
       GROUP BY developer_type, ai_sentiment),
 t AS (SELECT *, sum(n) OVER (PARTITION BY developer_type) AS type_total FROM c)
 SELECT developer_type, ai_sentiment, CAST(n AS BIGINT) AS n,
@@ -90,7 +90,7 @@ SELECT years_coding_professional,
     CASE WHEN regexp_full_match(years_coding_professional, '[0-9]+')
          THEN TRY_CAST(years_coding_professional AS INTEGER) END AS years_num,
     CAST(count(*) AS BIGINT) AS n
-FROM fact GROUP BY years_coding_professional
+FROM dev_fact GROUP BY years_coding_professional
 """
 
 DUPLICATE_RESPONSE_IDS_SQL = DEVELOPER_FACT_CTE + """,
