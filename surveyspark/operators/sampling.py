@@ -20,6 +20,7 @@ the sort-merge join shares its (class, bucket) partitioning with the window.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -75,23 +76,25 @@ def class_quotas(df: DataFrame, label: str, test_size: float) -> DataFrame:
 
 def stratified_split(df: DataFrame, label: str, key: str, test_size: float = 0.2,
                      seed: int = 42, k_folds: int | None = None,
-                     bucket_chars: int = 4) -> DataFrame:
+                     bucket_chars: int = 4, folds: Mapping[str, int] | None = None) -> DataFrame:
     """Add ``is_test``; with ``k_folds``, also ``fold`` for training rows (NULL for test).
 
-    Test rows are each class's first ``quota`` rows in seeded-hash order, so
-    the training rows keep their hash order after them: a training row's rank
-    among the training rows of its class is its class rank minus the quota,
-    and folds follow from it without a second ranking.
+    ``folds`` maps further column names to fold counts, all numbered from the
+    same ranking. Test rows are each class's first ``quota`` rows in
+    seeded-hash order, so the training rows keep their hash order after them:
+    a training row's rank among the training rows of its class is its class
+    rank minus the quota, and folds follow from it without a second ranking.
     """
     ranked = rank_within_class(df, label, key, seed, bucket_chars)
     quotas = class_quotas(df, label, test_size)
     out = ranked.join(quotas, [label]).withColumn("is_test", F.col("class_rank") <= F.col("quota"))
-    extra = ["is_test"]
+    wanted = dict(folds or {})
     if k_folds:
-        out = out.withColumn("fold", F.when(~F.col("is_test"), F.pmod(
-            F.col("class_rank") - F.col("quota") - 1, F.lit(k_folds)).cast("int")))
-        extra.append("fold")
-    return out.select(*df.columns, *extra)
+        wanted = {"fold": k_folds, **wanted}
+    for name, k in wanted.items():
+        out = out.withColumn(name, F.when(~F.col("is_test"), F.pmod(
+            F.col("class_rank") - F.col("quota") - 1, F.lit(k)).cast("int")))
+    return out.select(*df.columns, "is_test", *wanted)
 
 
 def stratified_folds(df: DataFrame, label: str, key: str, k: int = 5, seed: int = 42,

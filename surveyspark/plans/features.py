@@ -95,9 +95,10 @@ def extended_features(base: DataFrame) -> DataFrame:
         LABEL)
 
 
-def split(features: DataFrame, k_folds: int | None = None) -> DataFrame:
-    """Features with ``is_test`` (and ``fold`` for training rows when ``k_folds``)."""
-    return split_rows(features, LABEL, KEY, TEST_SIZE, SEED, k_folds=k_folds)
+def split(features: DataFrame, k_folds: int | None = None,
+          folds: dict[str, int] | None = None) -> DataFrame:
+    """Features with ``is_test`` and, for training rows, the requested fold columns."""
+    return split_rows(features, LABEL, KEY, TEST_SIZE, SEED, k_folds=k_folds, folds=folds)
 
 
 def rule_predictions(base: DataFrame) -> DataFrame:
