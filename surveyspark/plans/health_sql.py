@@ -250,3 +250,24 @@ SELECT 'lowest' AS side, state_code, CAST(lo AS BIGINT) AS position,
     hr_h::DOUBLE / 100 AS high_risk_pct, CAST(t AS BIGINT) AS total_respondents
 FROM r WHERE lo <= 5
 """
+
+INGEST_HEALTH_RECORDS_SQL = HEALTH_FACT_CTE + """
+SELECT line_no, state_code, interview_year, sex, general_health, physical_health_days,
+    mental_health_days, exercise, heart_disease, asthma, diabetes, education, income,
+    smoking_status, race, age_group, bmi, bmi_category
+FROM raw
+"""
+
+STAGE_HEALTH_SQL = HEALTH_FACT_CTE + """
+SELECT line_no, state_code, interview_year, sex, age_group, education, income, general_health,
+    physical_health_days, mental_health_days, exercise, smoking_status, bmi_category, bmi,
+    diabetes, heart_disease, asthma, race
+FROM raw
+"""
+
+HEALTH_OUTCOMES_FACT_SQL = HEALTH_FACT_CTE + """
+SELECT line_no, state_code, interview_year, sex, age_group, education, income, general_health,
+    physical_health_days, mental_health_days, bmi_category, bmi, diabetes, heart_disease,
+    asthma, race, exercise, smoking_status, health_risk_segment
+FROM fact
+"""

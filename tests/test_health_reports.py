@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import pytest
 
+from surveyspark.plans import health, reports
 from surveyspark.plans import health_sql as sql
-from surveyspark.plans import reports
 from tests.compare import assert_same
 
 CASES = [
+    (health.ingest_health_records_job, sql.INGEST_HEALTH_RECORDS_SQL),
+    (health.stage_health_job, sql.STAGE_HEALTH_SQL),
+    (health.health_outcomes_fact_job, sql.HEALTH_OUTCOMES_FACT_SQL),
     (reports.state_health_ranking_job, sql.STATE_HEALTH_RANKING_SQL),
     (reports.risk_by_income_job, sql.RISK_BY_INCOME_SQL),
     (reports.cohort_behavior_job, sql.COHORT_BEHAVIOR_SQL),
