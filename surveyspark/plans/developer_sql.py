@@ -101,3 +101,10 @@ SELECT r.response_id, CAST(n_raw AS BIGINT) AS n_raw_rows,
     CAST(coalesce(n_clean, 0) AS BIGINT) AS n_clean_rows, coalesce(n_clean, 0) > 1 AS still_duplicate
 FROM r LEFT JOIN k ON r.response_id = k.response_id
 """
+
+SANITIZE_HEADERS_SQL = """
+SELECT CAST(ordinal_position AS INTEGER) AS position, column_name AS raw_name,
+    regexp_replace(column_name, '[^a-zA-Z0-9_]', '_', 'g') AS clean_name,
+    column_name <> regexp_replace(column_name, '[^a-zA-Z0-9_]', '_', 'g') AS changed
+FROM information_schema.columns WHERE table_name = 'dev_responses'
+"""

@@ -10,8 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from surveyspark.functions.codes import bucket_codes
 from surveyspark.functions.text import trim_spaces
@@ -106,13 +105,16 @@ def health_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_health_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest every delivered line into a freshly written raw health table."""
+    """Ingest every delivered line into a freshly written raw health table.
+
+    The row count is read back from the written table (Parquet footers), so
+    the lines are scanned once.
+    """
     run = new_run_dir(spark, "raw_health")
     raw = ingest_lines(health_lines(spark, data_dir), health_layout(spark, data_dir))
-    obs = Observation("raw_health_ingest")
-    materialize_table(raw.observe(obs, F.count(F.lit(1)).alias("raw_rows")), run)
-    log.info("raw health rows: %s", obs.get.get("raw_rows"))
-    return spark.read.parquet(run)
+    stored = materialize_table(raw, run)
+    log.info("raw health rows: %s", stored.count())
+    return stored
 
 
 def stage_health_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ CASES = [
     (dev.ai_sentiment_by_devtype_job, sql.AI_SENTIMENT_BY_DEVTYPE_SQL),
     (dev.experience_distribution_job, sql.EXPERIENCE_DISTRIBUTION_SQL),
     (dev.duplicate_response_ids_job, sql.DUPLICATE_RESPONSE_IDS_SQL),
+    (dev.sanitize_headers_job, sql.SANITIZE_HEADERS_SQL),
 ]
 
 
