@@ -30,28 +30,37 @@ from pyspark.sql.window import Window
 from surveyspark.functions.metrics import int_div
 from surveyspark.operators.ordering import seeded_hash
 
-def _bucket_offsets(df: DataFrame, label: str, bucket: str) -> DataFrame:
-    counts = df.groupBy(label, bucket).agg(F.count(F.lit(1)).cast("long").alias("bucket_rows"))
-    w = (Window.partitionBy(label).orderBy(bucket)
+def _keyed(df: DataFrame, key: str, seed: int, bucket_chars: int) -> DataFrame:
+    h = seeded_hash(key, seed)
+    return df.withColumn("_h", h).withColumn("_b", F.substring("_h", 1, bucket_chars))
+
+
+def _bucket_counts(keyed: DataFrame, label: str) -> DataFrame:
+    return keyed.groupBy(label, "_b").agg(F.count(F.lit(1)).cast("long").alias("bucket_rows"))
+
+
+def _ranked(keyed: DataFrame, counts: DataFrame, label: str, key: str,
+            rank_col: str) -> DataFrame:
+    w = (Window.partitionBy(label).orderBy("_b")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     offsets = counts.withColumn("bucket_offset",
-                                F.sum("bucket_rows").over(w) - F.col("bucket_rows"))
-    return offsets.select(label, bucket, "bucket_offset")
+                                F.sum("bucket_rows").over(w) - F.col("bucket_rows")).select(
+        label, "_b", "bucket_offset")
+    within = Window.partitionBy(label, "_b").orderBy("_h", key)
+    return (keyed.join(offsets, [label, "_b"])
+            .withColumn(rank_col, F.col("bucket_offset") + F.row_number().over(within)))
 
 
 def rank_within_class(df: DataFrame, label: str, key: str, seed: int,
                       bucket_chars: int = 4, rank_col: str = "class_rank") -> DataFrame:
     """Add the 1-based rank of each row within its class in seeded-hash order."""
-    h = seeded_hash(key, seed)
-    keyed = df.withColumn("_h", h).withColumn("_b", F.substring("_h", 1, bucket_chars))
-    offsets = _bucket_offsets(keyed, label, "_b")
-    w = Window.partitionBy(label, "_b").orderBy("_h", key)
-    ranked = (keyed.join(offsets, [label, "_b"])
-              .withColumn(rank_col, F.col("bucket_offset") + F.row_number().over(w)))
+    keyed = _keyed(df, key, seed, bucket_chars)
+    ranked = _ranked(keyed, _bucket_counts(keyed, label), label, key, rank_col)
     return ranked.select(*df.columns, rank_col)
 
 
-def class_quotas(df: DataFrame, label: str, test_size: float) -> DataFrame:
+def quotas_from_counts(class_counts: DataFrame, label: str, test_size: float,
+                       count_col: str = "n_c") -> DataFrame:
     """Test rows per class: t = ceil(test_size * n) shared by largest remainder.
 
     Class c gets floor(n_c * t / n); the rows left over go one each to the
@@ -60,13 +69,12 @@ def class_quotas(df: DataFrame, label: str, test_size: float) -> DataFrame:
     """
     frac = Fraction(test_size).limit_denominator(1_000_000)
     num, den = frac.numerator, frac.denominator
-    counts = df.groupBy(label).agg(F.count(F.lit(1)).cast("long").alias("n_c"))
     everything = Window.partitionBy()
-    n = F.sum("n_c").over(everything)
+    n = F.sum(count_col).over(everything)
     t = int_div(n * num + (den - 1), F.lit(den))
-    q = (counts.withColumn("n", n).withColumn("t", t)
-         .withColumn("floor_c", int_div(F.col("n_c") * F.col("t"), F.col("n")))
-         .withColumn("rem_c", F.col("n_c") * F.col("t") - F.col("floor_c") * F.col("n")))
+    q = (class_counts.withColumn("n", n).withColumn("t", t)
+         .withColumn("floor_c", int_div(F.col(count_col) * F.col("t"), F.col("n")))
+         .withColumn("rem_c", F.col(count_col) * F.col("t") - F.col("floor_c") * F.col("n")))
     q = q.withColumn("left_over", F.col("t") - F.sum("floor_c").over(everything))
     q = q.withColumn("rem_rank", F.row_number().over(
         Window.partitionBy().orderBy(F.desc("rem_c"), F.asc(label))))
@@ -74,6 +82,12 @@ def class_quotas(df: DataFrame, label: str, test_size: float) -> DataFrame:
                             .otherwise(0)).cast("long").alias("quota"))
 
 
+def class_quotas(df: DataFrame, label: str, test_size: float) -> DataFrame:
+    """Per-class test quotas of ``df`` (see :func:`quotas_from_counts`)."""
+    counts = df.groupBy(label).agg(F.count(F.lit(1)).cast("long").alias("n_c"))
+    return quotas_from_counts(counts, label, test_size)
+
+
 def stratified_split(df: DataFrame, label: str, key: str, test_size: float = 0.2,
                      seed: int = 42, k_folds: int | None = None,
                      bucket_chars: int = 4, folds: Mapping[str, int] | None = None) -> DataFrame:
@@ -84,9 +98,14 @@ def stratified_split(df: DataFrame, label: str, key: str, test_size: float = 0.2
     seeded-hash order, so the training rows keep their hash order after them:
     a training row's rank among the training rows of its class is its class
     rank minus the quota, and folds follow from it without a second ranking.
+    The class sizes come from the same (class, bucket) counts as the offsets,
+    so the input is aggregated once.
     """
-    ranked = rank_within_class(df, label, key, seed, bucket_chars)
-    quotas = class_quotas(df, label, test_size)
+    keyed = _keyed(df, key, seed, bucket_chars)
+    counts = _bucket_counts(keyed, label)
+    class_counts = counts.groupBy(label).agg(F.sum("bucket_rows").cast("long").alias("n_c"))
+    quotas = quotas_from_counts(class_counts, label, test_size)
+    ranked = _ranked(keyed, counts, label, key, "class_rank")
     out = ranked.join(quotas, [label]).withColumn("is_test", F.col("class_rank") <= F.col("quota"))
     wanted = dict(folds or {})
     if k_folds:
