@@ -199,3 +199,27 @@ def delivery_file_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_year_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return state_year_counts(health.raw_health(spark, data_dir))
+
+
+def state_month_coverage(lines: DataFrame, layout: DataFrame) -> DataFrame:
+    """Lines and fact-eligible lines per (trimmed state, raw interview month).
+
+    Shows seasonal gaps in a state's coverage before the yearly reports; the
+    month is the layout's raw two-character field, so malformed months show up
+    as values of their own.
+    """
+    fields = read_layout(layout)
+    st, mo, gh = (_field(fields, n) for n in ("state_code", "interview_month", "general_health"))
+    g = slice_field("line", gh.start, gh.width)
+    kept = ~g.isin(list(health.EXCLUDED_GENERAL_HEALTH))
+    rows = lines.select(trim_spaces(slice_field("line", st.start, st.width)).alias("state_code"),
+                        slice_field("line", mo.start, mo.width).alias("interview_month"),
+                        kept.alias("kept"))
+    return rows.groupBy("state_code", "interview_month").agg(
+        F.count(F.lit(1)).cast("long").alias("n_lines"),
+        count_where(F.col("kept")).alias("n_fact_rows"))
+
+
+def state_month_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return state_month_coverage(health.health_lines(spark, data_dir),
+                                health.health_layout(spark, data_dir))

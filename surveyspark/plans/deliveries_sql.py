@@ -92,3 +92,12 @@ SELECT state_code, interview_year, CAST(count(*) AS BIGINT) AS n_lines,
     CAST(count(*) FILTER (WHERE general_health IN ('4', '5')) AS BIGINT) AS n_high_risk
 FROM raw GROUP BY state_code, interview_year
 """
+
+STATE_MONTH_COVERAGE_SQL = """
+SELECT trim(substring(line, 1, 2), ' ') AS state_code, substring(line, 17, 2) AS interview_month,
+    CAST(count(*) AS BIGINT) AS n_lines,
+    CAST(count(*) FILTER (WHERE substring(line, 101, 1) NOT IN ('7', '9')) AS BIGINT)
+        AS n_fact_rows
+FROM health_records
+GROUP BY 1, 2
+"""

@@ -269,3 +269,31 @@ def duplicate_response_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sanitize_headers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sanitize_headers(spark, developer_rows(spark, data_dir).columns)
+
+
+def remote_work_by_country(fact: DataFrame) -> DataFrame:
+    """Share of each remote-work answer within each (trimmed) country."""
+    n = group_counts(fact, ["country", "remote_work"], "n")
+    return share_of_group(n, ["country"], "n", "country_total", "share_pct").select(
+        "country", "remote_work", F.col("n").cast("long").alias("n"), "country_total",
+        "share_pct")
+
+
+def compensation_by_experience(fact: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate compensation quartiles per professional-years answer and employment category."""
+    comp = F.col("compensation_yearly_usd")
+    q = fact.where(is_ascii_digits(comp)).groupBy(
+        "years_coding_professional", "employment_category").agg(
+        F.count(F.lit(1)).cast("long").alias("n_with_comp"),
+        F.percentile_approx(comp.cast("double"), [0.25, 0.5, 0.75], accuracy).alias("q"))
+    return q.select("years_coding_professional", "employment_category", "n_with_comp",
+                    F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"),
+                    F.col("q")[2].alias("p75"))
+
+
+def remote_work_by_country_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return remote_work_by_country(developer_fact(spark, data_dir))
+
+
+def compensation_by_experience_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return compensation_by_experience(developer_fact(spark, data_dir))

@@ -108,3 +108,11 @@ SELECT CAST(ordinal_position AS INTEGER) AS position, column_name AS raw_name,
     column_name <> regexp_replace(column_name, '[^a-zA-Z0-9_]', '_', 'g') AS changed
 FROM information_schema.columns WHERE table_name = 'dev_responses'
 """
+
+REMOTE_WORK_BY_COUNTRY_SQL = DEVELOPER_FACT_CTE + """,
+c AS (SELECT country, remote_work, count(*) AS n FROM dev_fact GROUP BY country, remote_work),
+t AS (SELECT *, sum(n) OVER (PARTITION BY country) AS country_total FROM c)
+SELECT country, remote_work, CAST(n AS BIGINT) AS n, CAST(country_total AS BIGINT) AS country_total,
+    ((20000 * n + country_total) // (2 * country_total))::DOUBLE / 100 AS share_pct
+FROM t
+"""

@@ -22,6 +22,7 @@ CASES = [
     (dev.experience_distribution_job, sql.EXPERIENCE_DISTRIBUTION_SQL),
     (dev.duplicate_response_ids_job, sql.DUPLICATE_RESPONSE_IDS_SQL),
     (dev.sanitize_headers_job, sql.SANITIZE_HEADERS_SQL),
+    (dev.remote_work_by_country_job, sql.REMOTE_WORK_BY_COUNTRY_SQL),
 ]
 
 
@@ -102,3 +103,15 @@ def test_approx_distinct_ids_within_tolerance(spark, sf001):
     for r in got.join(exact, got.country.eqNullSafe(exact.country)).collect():
         assert r.n_rows == r.n and r.d <= r.n_rows
         assert abs(r.approx_distinct_ids - r.d) <= 0.15 * r.d
+
+
+def test_compensation_by_experience_counts_are_exact(spark, sf001):
+    fact = dev.developer_fact(spark, sf001)
+    got = dev.compensation_by_experience(fact)
+    exact = (fact.where(F.col("compensation_yearly_usd").rlike(r"\A[0-9]+\z"))
+             .groupBy("years_coding_professional", "employment_category").count())
+    keys = ["years_coding_professional", "employment_category"]
+    joined = got.join(exact, [got[k].eqNullSafe(exact[k]) for k in keys])
+    assert joined.count() == exact.count() == got.count()
+    assert joined.where(F.col("n_with_comp") != F.col("count")).count() == 0
+    assert got.where((F.col("p25") > F.col("p50")) | (F.col("p50") > F.col("p75"))).count() == 0

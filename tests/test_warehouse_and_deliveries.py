@@ -22,6 +22,7 @@ CASES = [
     (deliveries.late_deliveries_by_state_job, dsql.LATE_DELIVERIES_BY_STATE_SQL),
     (deliveries.delivery_file_summary_job, dsql.DELIVERY_FILE_SUMMARY_SQL),
     (deliveries.state_year_counts_job, dsql.STATE_YEAR_COUNTS_SQL),
+    (deliveries.state_month_coverage_job, dsql.STATE_MONTH_COVERAGE_SQL),
 ]
 
 
