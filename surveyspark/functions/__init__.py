@@ -4,6 +4,7 @@ from surveyspark.functions.text import (
     is_ascii_digits,
     sanitize_name,
     slice_field,
+    trim_columns,
     trim_spaces,
     trim_spaces_and_tabs,
 )
@@ -12,7 +13,9 @@ from surveyspark.functions.codes import (
     binary_label,
     bucket_codes,
     categorize_text,
+    interaction_feature,
     recode,
+    sum_feature,
     threshold_flag,
     to_numeric,
 )
@@ -21,12 +24,19 @@ from surveyspark.functions.metrics import (
     int_div,
     mean_of_hundredths,
     percent_hundredths,
+    percentage,
+    round_metric,
     rounded_percentage,
     safe_ratio,
     utc_date,
 )
 
 __all__ = [
+    "interaction_feature",
+    "percentage",
+    "round_metric",
+    "sum_feature",
+    "trim_columns",
     "all_of_flag",
     "binary_label",
     "bucket_codes",

@@ -80,3 +80,16 @@ def threshold_flag(c: Column | str, op: str, value: float) -> Column:
     ops = {">=": col >= value, ">": col > value, "<=": col <= value,
            "<": col < value, "==": col == value}
     return all_of_flag(ops[op])
+
+
+def sum_feature(*cols: Column | str) -> Column:
+    """Sum of numeric features; missing if any input is missing."""
+    out = _col(cols[0])
+    for c in cols[1:]:
+        out = out + _col(c)
+    return out
+
+
+def interaction_feature(a: Column | str, b: Column | str) -> Column:
+    """Product of two numeric features."""
+    return _col(a) * _col(b)

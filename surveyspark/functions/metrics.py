@@ -55,3 +55,13 @@ def safe_ratio(a: Column | str, b: Column | str) -> Column:
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / F.lit(86400)).cast("int"))
+
+
+def percentage(part: Column | str, total: Column | str) -> Column:
+    """Alias of :func:`rounded_percentage`: 100 * part / total to 2 decimals, exactly."""
+    return rounded_percentage(part, total)
+
+
+def round_metric(c: Column | str, scale: int = 2) -> Column:
+    """Round a DOUBLE with halves away from zero (for values that are not exact ratios)."""
+    return F.round(_col(c), scale)

@@ -28,6 +28,12 @@ def trim_spaces(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(" "))
 
 
+def trim_columns(df, cols):
+    """Strip outer spaces (only) from the named columns of ``df``."""
+    present = set(df.columns)
+    return df.withColumns({c: trim_spaces(c) for c in cols if c in present})
+
+
 def trim_spaces_and_tabs(c: Column | str) -> Column:
     """Strip leading and trailing spaces and tabs."""
     return F.btrim(_col(c), F.lit(" \t"))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def order_report(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
@@ -31,3 +32,12 @@ def explanation_sample(df: DataFrame, key: str, n: int = 1000, seed: int = 42) -
     """
     h = seeded_hash(key, seed)
     return df.orderBy(h, F.col(key)).limit(n)
+
+
+def rank_features(spark: SparkSession, names: Sequence[str], values: Sequence[float],
+                  labels: Mapping[str, str]) -> DataFrame:
+    """Feature scores as rows with display names, ranked highest first (ties by name)."""
+    rows = [(n, labels[n], float(v)) for n, v in zip(names, values)]
+    df = spark.createDataFrame(rows, "feature string, display_name string, importance double")
+    rank = F.row_number().over(Window.orderBy(F.desc("importance"), F.asc("feature")))
+    return df.withColumn("importance_rank", rank.cast("int"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window, WindowSpec
 
@@ -36,6 +36,15 @@ def previous_value(col: str, order: Sequence[Column], partition: Sequence[str] =
     return F.lag(col).over(_spec(partition, order))
 
 
+def change_from_previous(col: str, order: Sequence[Column],
+                         partition: Sequence[str] = ()) -> Column:
+    """The value minus the preceding row's value; NULL on the first row.
+
+    On integer hundredths the difference is exact, so no second rounding is needed.
+    """
+    return F.col(col) - previous_value(col, order, partition)
+
+
 def percentile_hundredths(partition: Sequence[str], order: Sequence[Column]) -> Column:
     """100 * (rank - 1) / (n - 1) in exact hundredths (half up); 0 for a lone row."""
     r = F.rank().over(_spec(partition, order)).cast("long")
@@ -58,3 +67,8 @@ def share_within(count_col: str, partition: Sequence[str]) -> Column:
 def value_at(col: Column, partition: Sequence[str] = ()) -> Column:
     """The single non-NULL value of ``col`` within the partition (e.g. a reference row)."""
     return F.max(col).over(_spec(partition, ()))
+
+
+def percentile_within(partition: Sequence[str], order: Sequence[Column]) -> Column:
+    """100 * (rank - 1) / (n - 1) rounded to 2 decimals (exactly); 0 for a lone row."""
+    return percentile_hundredths(partition, order).cast("double") / F.lit(100.0)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyspark.functions.codes import categorize_text, recode
-from surveyspark.functions.text import is_ascii_digits, sanitize_name, trim_spaces
+from surveyspark.functions.text import is_ascii_digits, trim_columns
 from surveyspark.operators.aggregates import deduplicate, group_counts, share_of_group
 from surveyspark.operators.filters import require_not_null, select_renamed
 from surveyspark.operators.windows import rank_by, value_at
@@ -85,11 +85,10 @@ NO_ANSWER = "NA"
 
 def clean_developer_rows(rows: DataFrame) -> DataFrame:
     """Trim the four free-text answers and recode professional years (row by row)."""
-    present = set(rows.columns)
-    changes = {c: trim_spaces(c) for c in TRIMMED_ANSWERS if c in present}
-    if "years_code_pro" in present:
-        changes["years_code_pro"] = recode("years_code_pro", YEARS_RECODE)
-    return rows.withColumns(changes)
+    trimmed = trim_columns(rows, TRIMMED_ANSWERS)
+    if "years_code_pro" not in trimmed.columns:
+        return trimmed
+    return trimmed.withColumn("years_code_pro", recode("years_code_pro", YEARS_RECODE))
 
 
 def ingest_developer_rows(rows: DataFrame) -> DataFrame:

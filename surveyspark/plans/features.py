@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveyspark.functions.codes import all_of_flag, binary_label, threshold_flag, to_numeric
-from surveyspark.operators.aggregates import count_where, stage_counts
+from surveyspark.functions.codes import (all_of_flag, binary_label, interaction_feature,
+                                         sum_feature, threshold_flag, to_numeric)
+from surveyspark.operators.aggregates import count_where
 from surveyspark.operators.evaluation import classification_report, confusion_matrix
 from surveyspark.operators.filters import complete_cases, drop_blank_codes, not_blank
 from surveyspark.operators.ordering import explanation_sample as top_sample
@@ -86,9 +87,9 @@ def extended_features(base: DataFrame) -> DataFrame:
     c = F.col
     return base.select(
         KEY, *BASE_FEATURE_NAMES,
-        (c("physical_health_num") + c("mental_health_num")).alias("bad_health_days_total"),
+        sum_feature("physical_health_num", "mental_health_num").alias("bad_health_days_total"),
         all_of_flag(c("exercise_num") == 1, c("smoking_num") == 2).alias("healthy_behavior"),
-        (c("age_num") * c("bmi_num")).alias("age_bmi_interaction"),
+        interaction_feature("age_num", "bmi_num").alias("age_bmi_interaction"),
         threshold_flag("bmi_num", ">=", 3).alias("high_bmi"),
         threshold_flag("age_num", ">=", 7).alias("senior"),
         threshold_flag("income_num", "<=", 3).alias("low_income"),

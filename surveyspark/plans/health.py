@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from surveyspark.functions.codes import bucket_codes
-from surveyspark.functions.text import trim_spaces
+from surveyspark.functions.text import trim_columns
 from surveyspark.operators.filters import exclude_codes, known_segments
 from surveyspark.sources.fixed_width import cut_fields, read_layout
 from surveyspark.sources.tables import (materialize_table, materialize_view, new_run_dir,
@@ -57,7 +57,7 @@ def ingest_lines(lines: DataFrame, layout: DataFrame, line_col: str = "line",
     """
     fields = read_layout(layout)
     cut = cut_fields(lines, fields, line_col=line_col, keep=keep)
-    return cut.withColumns({c: trim_spaces(c) for c in TRIMMED_AT_INGEST if c in cut.columns})
+    return trim_columns(cut, TRIMMED_AT_INGEST)
 
 
 def stage_health(raw: DataFrame, keep: tuple[str, ...] = (KEY,)) -> DataFrame:

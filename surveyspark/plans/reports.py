@@ -18,9 +18,9 @@ from surveyspark.functions.metrics import (hundredths_to_double, mean_of_hundred
                                            percent_hundredths, rounded_percentage)
 from surveyspark.operators.aggregates import count_where, group_counts, share_of_group
 from surveyspark.operators.filters import keep_codes, suppress_small_groups
-from surveyspark.operators.windows import (percentile_hundredths, previous_value, rank_by,
-                                           row_number_within, share_within, tile_within,
-                                           value_at)
+from surveyspark.operators.windows import (change_from_previous, percentile_within,
+                                           previous_value, rank_by, row_number_within,
+                                           share_within, tile_within, value_at)
 from surveyspark.plans.health import SEGMENT, health_fact, known_rows
 
 HIGH = "high_risk"
@@ -95,10 +95,8 @@ def cohort_behavior(fact: DataFrame, incomes: Sequence[str] | None = LOWEST_INCO
         "income", SEGMENT, "total_in_cohort",
         hundredths_to_double("ex_h").alias("exercise_rate"),
         hundredths_to_double("sm_h").alias("smoking_rate"),
-        hundredths_to_double(percentile_hundredths([SEGMENT], [F.asc("ex_h")]))
-        .alias("exercise_percentile"),
-        hundredths_to_double(percentile_hundredths([SEGMENT], [F.desc("sm_h")]))
-        .alias("smoking_percentile"),
+        percentile_within([SEGMENT], [F.asc("ex_h")]).alias("exercise_percentile"),
+        percentile_within([SEGMENT], [F.desc("sm_h")]).alias("smoking_percentile"),
         tile_within([SEGMENT], [F.desc("total_in_cohort"), F.asc("income")], tiles)
         .alias("size_quartile"))
     return out.orderBy(SEGMENT, F.desc("total_in_cohort"), "income")
@@ -150,7 +148,8 @@ def state_health_ranking(fact: DataFrame, threshold: int = 100) -> DataFrame:
         rank_by([F.desc("hr_h")]).alias("high_risk_rank"),
         rank_by([F.desc("ex_h")]).alias("exercise_rank"),
         hundredths_to_double(prev).alias("prev_state_high_risk_pct"),
-        hundredths_to_double(F.col("hr_h") - prev).alias("diff_from_prev_state"))
+        hundredths_to_double(change_from_previous("hr_h", [F.asc("state_code")]))
+        .alias("diff_from_prev_state"))
     return out.orderBy("high_risk_rank", "state_code")
 
 

@@ -77,3 +77,9 @@ def cut_fields_long(lines: DataFrame, fields: list[LayoutField], key: str = "lin
                       for f in fields])
     return (lines.select(F.col(key), F.inline(pairs))
             .select(key, "field_name", "value"))
+
+
+def read_fixed_width(spark: SparkSession, path: str, layout: DataFrame,
+                     keep: tuple[str, ...] = ("source_file",)) -> DataFrame:
+    """Read delivered text files and cut the layout's ingest fields from every line."""
+    return cut_fields(read_fixed_width_text(spark, path), read_layout(layout), keep=keep)

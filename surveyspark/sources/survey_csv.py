@@ -32,7 +32,10 @@ def read_survey_csv(spark: SparkSession, path: str, schema: StructType | str | N
     of files. Without a schema the types are inferred, which costs an extra
     pass and turns a numeric column holding ``NA`` into STRING.
     """
-    reader = spark.read.options(**CSV_OPTIONS).options(**(options or {}))
+    # Univocity hands an empty unquoted field over as ``nullValue`` and a quoted
+    # empty field as ``""``; a NUL sentinel keeps the two apart (NULL and '').
+    reader = (spark.read.options(**CSV_OPTIONS).option("nullValue", "\u0000")
+              .options(**(options or {})))
     if schema is not None:
         reader = reader.schema(schema)
     else:

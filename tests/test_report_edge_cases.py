@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import pytest
-from pyspark.sql import functions as F
 
 from surveyspark.functions.metrics import rounded_percentage
 from surveyspark.plans import reports

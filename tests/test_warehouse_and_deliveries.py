@@ -54,7 +54,7 @@ def test_quality_counting_rules(spark):
 
 
 def test_short_and_odd_lines_are_cut_not_nulled(spark):
-    from surveyspark.plans.health import health_outcomes, ingest_lines, stage_health
+    from surveyspark.plans.health import ingest_lines
     layout = spark.createDataFrame(
         [("state_code", 1, 2, True), ("interview_year", 23, 4, True),
          ("general_health", 101, 1, True), ("income", 204, 2, True)],
