@@ -19,6 +19,7 @@ from surveyspark.operators.filters import complete_cases, drop_blank_codes, not_
 from surveyspark.operators.ordering import explanation_sample as top_sample
 from surveyspark.operators.sampling import stratified_split as split_rows
 from surveyspark.plans.health import KEY, SEGMENT, health_fact, known_rows
+from surveyspark.sources.tables import checkpointed
 
 LABEL = "is_high_risk"
 SEED = 42
@@ -183,11 +184,13 @@ def extended_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split(base_features_from(spark, data_dir)).select(KEY, LABEL, "is_test")
+    keys = checkpointed(base_features_from(spark, data_dir).select(KEY, LABEL))
+    return split(keys).select(KEY, LABEL, "is_test")
 
 
 def stratified_folds_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    folded = split(base_features_from(spark, data_dir), k_folds=5)
+    keys = checkpointed(base_features_from(spark, data_dir).select(KEY, LABEL))
+    folded = split(keys, k_folds=5)
     return folded.where(~F.col("is_test")).select(KEY, LABEL, "fold")
 
 
@@ -210,9 +213,10 @@ def explanation_sample(split_features: DataFrame, n: int = 1000) -> DataFrame:
 
 
 def explanation_sample_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explanation_sample(split(extended_features_from(spark, data_dir)))
+    return explanation_sample(split(checkpointed(extended_features_from(spark, data_dir))))
 
 
 def training_stage_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact = health_fact(spark, data_dir)
+    fact = checkpointed(health_fact(spark, data_dir).select(
+        KEY, SEGMENT, *sorted(set(CODE_COLUMNS) | set(BLANK_WIDTHS))))
     return training_stage_counts(fact, split(base_features(training_rows(fact))))

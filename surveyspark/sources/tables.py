@@ -81,3 +81,14 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder now and continue from the stored copy.
+
+    Used where a plan needs two passes over a narrow table derived from wide
+    input (text lines): the input is parsed once, the passes read the stored
+    copy, and a lost executor recomputes nothing before the checkpoint.
+    """
+    workspace_root(df.sparkSession)
+    return df.checkpoint(eager=True)
