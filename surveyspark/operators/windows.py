@@ -65,7 +65,7 @@ def share_within(count_col: str, partition: Sequence[str]) -> Column:
 
 
 def value_at(col: Column, partition: Sequence[str] = ()) -> Column:
-    """The single non-NULL value of ``col`` within the partition (e.g. a reference row)."""
+    """The single non-NULL value of ``col`` within the partition (e.g. a baseline row)."""
     return F.max(col).over(_spec(partition, ()))
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the delivery and line-quality jobs (DuckDB over ``health_records``)."""
+"""Independent SQL for the delivery and line-quality jobs (DuckDB over ``health_records``)."""
 
 from surveyspark.plans.health_sql import HEALTH_FACT_CTE
 

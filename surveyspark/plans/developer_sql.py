@@ -1,4 +1,4 @@
-"""Reference SQL for the developer-survey models and reports, for DuckDB over ``dev_responses``."""
+"""Independent SQL for the developer-survey models and reports, for DuckDB over ``dev_responses``."""
 
 # Cleaned distinct export rows and the responses fact.
 DEVELOPER_FACT_CTE = """

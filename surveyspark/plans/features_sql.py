@@ -1,4 +1,4 @@
-"""Reference SQL for the model-input queries (DuckDB over ``health_records``)."""
+"""Independent SQL for the model-input queries (DuckDB over ``health_records``)."""
 
 from surveyspark.plans.health_sql import HEALTH_FACT_CTE
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the health reports, written for DuckDB over the raw tables.
+"""Independent SQL for the health reports, written for DuckDB over the raw tables.
 
 Each constant is one self-contained statement over ``health_records`` that
 restates a report independently of the DataFrame code; the tests run both

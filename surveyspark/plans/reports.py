@@ -29,7 +29,7 @@ LOW = "low_risk"
 # Incomes of the lowest-income cohorts, as two-character codes.
 LOWEST_INCOMES = ("01", "02")
 
-# The highest income code, the reference point of the income gradient.
+# The highest income code, the baseline of the income gradient.
 TOP_INCOME = "11"
 
 # A body-mass index is four ASCII digits holding BMI x 100.

@@ -1,4 +1,4 @@
-"""Reference SQL for the warehouse refresh counts and the declared data tests (DuckDB)."""
+"""Independent SQL for the warehouse refresh counts and the declared data tests (DuckDB)."""
 
 from surveyspark.plans.developer_sql import DEVELOPER_FACT_CTE
 from surveyspark.plans.health_sql import HEALTH_FACT_CTE, STATE_HEALTH_RANKING_SQL

@@ -1,4 +1,4 @@
-"""Developer-survey models and reports against reference SQL, plus edge cases."""
+"""Developer-survey models and reports against independent SQL, plus edge cases."""
 
 from __future__ import annotations
 
@@ -28,7 +28,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,query", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
-def test_developer_matches_reference_sql(spark, request, which, job, query):
+def test_developer_matches_independent_sql(spark, request, which, job, query):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), data_dir, query)
 

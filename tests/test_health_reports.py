@@ -1,4 +1,4 @@
-"""Health reports against reference SQL, plus hand-built edge cases."""
+"""Health reports against independent SQL, plus hand-built edge cases."""
 
 from __future__ import annotations
 
@@ -29,10 +29,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,query", CASES, ids=[c[0].__name__ for c in CASES])
-def test_report_matches_reference_sql(spark, sf001, job, query):
+def test_report_matches_independent_sql(spark, sf001, job, query):
     assert_same(job(spark, sf001), sf001, query)
 
 
 @pytest.mark.parametrize("job,query", CASES, ids=[c[0].__name__ for c in CASES])
-def test_report_matches_reference_sql_on_odd_rows(spark, odd_dir, job, query):
+def test_report_matches_independent_sql_on_odd_rows(spark, odd_dir, job, query):
     assert_same(job(spark, odd_dir), odd_dir, query)
