@@ -36,3 +36,25 @@ def test_report_matches_independent_sql(spark, sf001, job, query):
 @pytest.mark.parametrize("job,query", CASES, ids=[c[0].__name__ for c in CASES])
 def test_report_matches_independent_sql_on_odd_rows(spark, odd_dir, job, query):
     assert_same(job(spark, odd_dir), odd_dir, query)
+
+
+def test_bmi_quantiles_within_rank_tolerance(spark, sf001):
+    import math
+
+    from pyspark.sql import functions as F
+
+    from surveyspark.plans.health import health_fact, known_rows
+    fact = health_fact(spark, sf001)
+    got = {r.state_code: r for r in reports.approx_bmi_quantiles_by_state(fact).collect()}
+    values = (known_rows(fact).where(F.col("bmi").rlike(r"\A[0-9]{4}\z"))
+              .select("state_code", (F.col("bmi").cast("double") / 100).alias("v")).toPandas())
+    assert set(got) == set(values["state_code"])
+    for state, grp in values.groupby("state_code"):
+        vals = sorted(grp["v"])
+        n = len(vals)
+        row = got[state]
+        assert row.n_with_bmi == n
+        for q, v in ((0.5, row.bmi_p50), (0.9, row.bmi_p90)):
+            exact_rank = max(1, math.ceil(q * n))
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert ranks and min(abs(r - exact_rank) for r in ranks) <= math.ceil(0.01 * n)
