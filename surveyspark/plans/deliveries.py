@@ -223,3 +223,27 @@ def state_month_coverage(lines: DataFrame, layout: DataFrame) -> DataFrame:
 def state_month_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return state_month_coverage(health.health_lines(spark, data_dir),
                                 health.health_layout(spark, data_dir))
+
+
+def late_delivery_trend(lines: DataFrame, layout: DataFrame, max_lag_days: int = 90,
+                        window: str = "7 days") -> DataFrame:
+    """Lines and late lines per weekly delivery window and state, with the late share.
+
+    Windows are 7-day tumbling windows of the delivery time aligned to
+    1970-01-01 UTC, as in the streaming intake; undated lines are never late.
+    """
+    fields = read_layout(layout)
+    st = _field(fields, "state_code")
+    lag = F.datediff(utc_date("received_at"), interview_date(fields))
+    rows = lines.select(F.window("received_at", window).alias("w"),
+                        trim_spaces(slice_field("line", st.start, st.width)).alias("state_code"),
+                        F.coalesce(lag > max_lag_days, F.lit(False)).alias("late"))
+    g = rows.groupBy("w", "state_code").agg(F.count(F.lit(1)).cast("long").alias("n_lines"),
+                                            count_where(F.col("late")).alias("n_late"))
+    return g.select(F.col("w.start").alias("window_start"), "state_code", "n_lines", "n_late",
+                    rounded_percentage("n_late", "n_lines").alias("late_pct"))
+
+
+def late_delivery_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return late_delivery_trend(health.health_lines(spark, data_dir),
+                               health.health_layout(spark, data_dir))

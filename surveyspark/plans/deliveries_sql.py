@@ -101,3 +101,14 @@ SELECT trim(substring(line, 1, 2), ' ') AS state_code, substring(line, 17, 2) AS
 FROM health_records
 GROUP BY 1, 2
 """
+
+LATE_DELIVERY_TREND_SQL = LINE_DATES_CTE + """,
+w AS (SELECT *, CAST(floor(epoch(received_at) / 604800) AS BIGINT) * 604800 AS week_start FROM d)
+SELECT timezone('UTC', to_timestamp(week_start)) AS window_start, state_code,
+    CAST(count(*) AS BIGINT) AS n_lines,
+    CAST(count(*) FILTER (WHERE date_diff('day', interview_date, received_date) > 90) AS BIGINT)
+        AS n_late,
+    ((20000 * count(*) FILTER (WHERE date_diff('day', interview_date, received_date) > 90)
+      + count(*)) // (2 * count(*)))::DOUBLE / 100 AS late_pct
+FROM w GROUP BY week_start, state_code
+"""

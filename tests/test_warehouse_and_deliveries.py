@@ -23,6 +23,7 @@ CASES = [
     (deliveries.delivery_file_summary_job, dsql.DELIVERY_FILE_SUMMARY_SQL),
     (deliveries.state_year_counts_job, dsql.STATE_YEAR_COUNTS_SQL),
     (deliveries.state_month_coverage_job, dsql.STATE_MONTH_COVERAGE_SQL),
+    (deliveries.late_delivery_trend_job, dsql.LATE_DELIVERY_TREND_SQL),
 ]
 
 
