@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window, WindowSpec
 
@@ -72,3 +72,43 @@ def value_at(col: Column, partition: Sequence[str] = ()) -> Column:
 def percentile_within(partition: Sequence[str], order: Sequence[Column]) -> Column:
     """100 * (rank - 1) / (n - 1) rounded to 2 decimals (exactly); 0 for a lone row."""
     return percentile_hundredths(partition, order).cast("double") / F.lit(100.0)
+
+
+def over_count_histogram(df: DataFrame, count_col: str, rank_col: str | None = None,
+                         total_col: str | None = None,
+                         marker: Column | None = None, marker_col: str | None = None
+                         ) -> DataFrame:
+    """Global rank, total and marker value for aggregated rows, without a global window.
+
+    Windows with no partition move every row into one task. Here the rows are
+    first reduced to the histogram of their counts: groups that split N rows
+    can only have about sqrt(2N) different counts, so even billions of
+    groups give a histogram small enough for one task. On that histogram:
+
+    * ``rank_col``: 1 + the number of groups with a larger count (rank with gaps,
+      highest count first);
+    * ``total_col``: the sum of the counts over all groups;
+    * ``marker_col``: the count of the row where ``marker`` is true (e.g. a
+      totals row), spread to every row.
+
+    The results are joined back on the count value.
+    """
+    aggs = [F.count(F.lit(1)).cast("long").alias("_groups")]
+    if marker is not None:
+        aggs.append(F.max(F.when(marker, F.col(count_col))).alias("_marker"))
+    hist = df.groupBy(count_col).agg(*aggs)
+    everything = Window.partitionBy()
+    extra = []
+    if rank_col:
+        above = Window.orderBy(F.desc(count_col)).rowsBetween(Window.unboundedPreceding, -1)
+        hist = hist.withColumn(rank_col, (F.coalesce(F.sum("_groups").over(above), F.lit(0))
+                                          + 1).cast("long"))
+        extra.append(rank_col)
+    if total_col:
+        hist = hist.withColumn(total_col, F.sum(F.col(count_col) * F.col("_groups"))
+                               .over(everything).cast("long"))
+        extra.append(total_col)
+    if marker is not None and marker_col:
+        hist = hist.withColumn(marker_col, F.max("_marker").over(everything))
+        extra.append(marker_col)
+    return df.join(hist.select(count_col, *extra), count_col)

@@ -17,7 +17,7 @@ from surveyspark.functions.codes import categorize_text, recode
 from surveyspark.functions.text import is_ascii_digits, trim_columns
 from surveyspark.operators.aggregates import deduplicate, group_counts, share_of_group
 from surveyspark.operators.filters import require_not_null, select_renamed
-from surveyspark.operators.windows import rank_by, value_at
+from surveyspark.operators.windows import over_count_histogram
 from surveyspark.functions.metrics import rounded_percentage
 from surveyspark.sources.survey_csv import sanitize_columns, sanitized_columns
 from surveyspark.sources.tables import (materialize_table, materialize_view, new_run_dir,
@@ -118,10 +118,16 @@ def survey_responses(staged: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------- reports
 
 def employment_category_counts(fact: DataFrame) -> DataFrame:
-    """Respondents per (employment category, remote-work answer) and their share of all."""
-    n = group_counts(fact, ["employment_category", "remote_work"], "n")
-    return share_of_group(n, [], "n", "all_rows", "pct_of_all").select(
-        "employment_category", "remote_work", F.col("n").cast("long").alias("n"), "pct_of_all")
+    """Respondents per (employment category, remote-work answer) and their share of all.
+
+    Remote-work answers are free text, so the grand total comes from the
+    histogram of counts rather than a window over all groups.
+    """
+    n = group_counts(fact, ["employment_category", "remote_work"], "n").withColumn(
+        "n", F.col("n").cast("long"))
+    n = over_count_histogram(n, "n", total_col="all_rows")
+    return n.select("employment_category", "remote_work", "n",
+                    rounded_percentage("n", "all_rows").alias("pct_of_all"))
 
 
 def language_popularity(fact: DataFrame, col: str = "languages_used") -> DataFrame:
@@ -135,12 +141,17 @@ def language_popularity(fact: DataFrame, col: str = "languages_used") -> DataFra
     options = F.array_distinct(F.filter(F.split(F.col(col), ";", -1), lambda o: o != ""))
     exploded = answering.select(F.explode(F.concat(
         F.array(F.lit(None).cast("string")), options)).alias("language"))
-    counts = group_counts(exploded, ["language"], "n_respondents")
-    total = value_at(F.when(F.col("language").isNull(), F.col("n_respondents")))
-    out = counts.withColumn("answering", total).where(F.col("language").isNotNull())
-    return out.select("language", F.col("n_respondents").cast("long").alias("n_respondents"),
-                      rounded_percentage("n_respondents", "answering").alias("pct_of_answering"),
-                      rank_by([F.desc("n_respondents")]).alias("popularity_rank"))
+    counts = group_counts(exploded, ["language"], "n_respondents").withColumn(
+        "n_respondents", F.col("n_respondents").cast("long"))
+    # Options are free text: the answering total and the rank come from the
+    # histogram of counts, not from windows over every option.
+    with_total = over_count_histogram(counts, "n_respondents",
+                                      marker=F.col("language").isNull(), marker_col="answering")
+    options = with_total.where(F.col("language").isNotNull())
+    ranked = over_count_histogram(options, "n_respondents", rank_col="popularity_rank")
+    return ranked.select("language", "n_respondents",
+                         rounded_percentage("n_respondents", "answering").alias("pct_of_answering"),
+                         "popularity_rank")
 
 
 def ai_sentiment_by_devtype(fact: DataFrame) -> DataFrame:

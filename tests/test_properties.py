@@ -71,3 +71,19 @@ def test_reports_do_not_depend_on_row_order_or_partitioning(spark, sf001):
         a = sorted(map(tuple, report(fact_a).collect()), key=str)
         b = sorted(map(tuple, report(fact_b).collect()), key=str)
         assert a == b, report.__name__
+
+
+def test_count_histogram_rank_and_total_match_windows(spark):
+    from pyspark.sql.window import Window
+
+    from surveyspark.operators.windows import over_count_histogram
+    rows = [(f"g{i}", (i * 7919) % 37 + 1) for i in range(500)] + [("total", 999)]
+    df = spark.createDataFrame(rows, "g string, n long")
+    got = over_count_histogram(df.where("g != 'total'"), "n", rank_col="r", total_col="t")
+    want = df.where("g != 'total'").select(
+        "g", "n", F.rank().over(Window.orderBy(F.desc("n"))).alias("r"),
+        F.sum("n").over(Window.partitionBy()).alias("t"))
+    assert sorted(map(tuple, got.select("g", "n", "r", "t").collect())) == sorted(
+        map(tuple, want.collect()))
+    marked = over_count_histogram(df, "n", marker=F.col("g") == "total", marker_col="m")
+    assert {r.m for r in marked.collect()} == {999}
