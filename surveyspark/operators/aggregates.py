@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from surveyspark.functions.metrics import hundredths_to_double, percent_hundredths
+from surveyspark.functions.metrics import (hundredths_to_double, mean_of_hundredths,
+                                           percent_hundredths)
 
 
 def deduplicate(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
@@ -84,3 +85,17 @@ def stage_counts(stages: Sequence[tuple[str, DataFrame]], stage_col: str = "stag
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def mean_of_shares(df: DataFrame, keys: Sequence[str], share_h: str, name: str,
+                   extra: Sequence[Column] = ()) -> DataFrame:
+    """Unweighted mean of already rounded shares (held in hundredths), rounded again.
+
+    Computed exactly from the sum and count of the hundredths; the result is a
+    DOUBLE with two decimals. ``extra`` aggregates are computed in the same pass.
+    """
+    g = df.groupBy(*keys).agg(F.sum(share_h).cast("long").alias("_s"),
+                              F.count(F.lit(1)).cast("long").alias("_k"), *extra)
+    extra_names = [c for c in g.columns if c not in (*keys, "_s", "_k")]
+    return g.select(*keys, *extra_names,
+                    hundredths_to_double(mean_of_hundredths("_s", "_k")).alias(name))

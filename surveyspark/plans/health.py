@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from surveyspark.functions.codes import bucket_codes
 from surveyspark.functions.text import trim_columns
 from surveyspark.operators.filters import exclude_codes, known_segments
-from surveyspark.sources.fixed_width import cut_fields, read_layout
+from surveyspark.sources.fixed_width import cut_fields, read_fixed_width_text, read_layout
 from surveyspark.sources.tables import (materialize_table, materialize_view, new_run_dir,
                                         read_table)
 
@@ -104,6 +104,15 @@ def health_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return health_outcomes(stage_health(raw_health(spark, data_dir)))
 
 
+def ingest_health(spark: SparkSession, path: str, layout: DataFrame, target: str) -> DataFrame:
+    """Parse delivered fixed-width text files into the raw table at ``target`` (overwritten).
+
+    Files are read line by line; each row keeps the file it came from.
+    """
+    lines = read_fixed_width_text(spark, path)
+    return materialize_table(ingest_lines(lines, layout, keep=("source_file",)), target)
+
+
 def ingest_health_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest every delivered line into a freshly written raw health table.
 

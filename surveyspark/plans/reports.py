@@ -14,9 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveyspark.functions.metrics import (hundredths_to_double, mean_of_hundredths,
-                                           percent_hundredths, rounded_percentage)
-from surveyspark.operators.aggregates import count_where, group_counts, share_of_group
+from surveyspark.functions.metrics import (hundredths_to_double, percent_hundredths,
+                                           rounded_percentage)
+from surveyspark.operators.aggregates import (count_where, group_counts, mean_of_shares,
+                                              share_of_group)
 from surveyspark.operators.filters import keep_codes, suppress_small_groups
 from surveyspark.operators.windows import (change_from_previous, percentile_within,
                                            previous_value, rank_by, row_number_within,
@@ -52,14 +53,10 @@ def risk_by_income(fact: DataFrame) -> DataFrame:
     cells = group_counts(known_rows(fact), [SEGMENT, "income", "education"], "cell")
     cells = (cells.withColumn("income_total", share_within("cell", ["income"]))
                   .withColumn("cell_pct_h", percent_hundredths("cell", "income_total")))
-    seg = cells.groupBy("income", SEGMENT).agg(
-        F.sum("cell").cast("long").alias("total_respondents"),
-        F.sum("cell_pct_h").cast("long").alias("pct_sum_h"),
-        F.count(F.lit(1)).cast("long").alias("n_cells"))
+    seg = mean_of_shares(cells, ["income", SEGMENT], "cell_pct_h", "avg_pct_within_income",
+                         extra=[F.sum("cell").cast("long").alias("total_respondents")])
     out = seg.select(
-        "income", SEGMENT, "total_respondents",
-        hundredths_to_double(mean_of_hundredths("pct_sum_h", "n_cells"))
-        .alias("avg_pct_within_income"),
+        "income", SEGMENT, "total_respondents", "avg_pct_within_income",
         row_number_within(["income"], [F.desc("total_respondents"), F.asc(SEGMENT)])
         .alias("rank_within_income_group"))
     return out.orderBy("income", "rank_within_income_group")

@@ -54,3 +54,19 @@ def test_overwrite_replaces_the_whole_table(spark, scratch):
     overwrite_table(spark.range(10), target)
     stored = materialize_table(spark.range(3).withColumn("x", F.lit("a")), target, "t_overwrite")
     assert stored.count() == 3 and spark.table("t_overwrite").count() == 3
+
+
+def test_ingest_health_from_text_files(spark, scratch):
+    from surveyspark.plans.health import ingest_health
+    folder = os.path.join(scratch, "files")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "wk02.dat"), "w", encoding="utf-8", newline="") as fh:
+        fh.write(" 612 3 04\n07\n")
+    layout = spark.createDataFrame(
+        [("state_code", 1, 2, True), ("interview_year", 3, 2, True),
+         ("general_health", 6, 1, True)], "field_name string, start_pos int, width int, "
+                                          "cut_at_ingest boolean")
+    stored = ingest_health(spark, folder, layout, os.path.join(scratch, "raw"))
+    got = sorted((r.state_code, r.interview_year, r.general_health) for r in stored.collect())
+    assert got == [("07", "", ""), ("6", "12", "3")]
+    assert stored.columns[0] == "source_file"
