@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _HEADER_UNSAFE = re.compile(r"[^a-zA-Z0-9_]")
@@ -28,7 +30,7 @@ def trim_spaces(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(" "))
 
 
-def trim_columns(df, cols):
+def trim_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     """Strip outer spaces (only) from the named columns of ``df``."""
     present = set(df.columns)
     return df.withColumns({c: trim_spaces(c) for c in cols if c in present})

@@ -7,7 +7,8 @@ task; instead the hash's leading hex characters cut every class into
 ``16 ** bucket_chars`` even buckets:
 
 1. count rows per (class, bucket) -- a map-side combined aggregate whose
-   size is bounded by classes x buckets, whatever the data size;
+   size is bounded by classes x buckets, whatever the data size (the class
+   sizes, and so the test quotas, come from the same table);
 2. turn the counts into running offsets on that small table;
 3. number rows within their (class, bucket) and add the bucket's offset.
 
@@ -30,6 +31,7 @@ from pyspark.sql.window import Window
 from surveyspark.functions.metrics import int_div
 from surveyspark.operators.ordering import seeded_hash
 
+
 def _keyed(df: DataFrame, key: str, seed: int, bucket_chars: int) -> DataFrame:
     h = seeded_hash(key, seed)
     return df.withColumn("_h", h).withColumn("_b", F.substring("_h", 1, bucket_chars))
