@@ -271,3 +271,36 @@ SELECT line_no, state_code, interview_year, sex, age_group, education, income, g
     asthma, race, exercise, smoking_status, health_risk_segment
 FROM fact
 """
+
+COHORT_BEHAVIOR_BY_STATE_SQL = HEALTH_FACT_CTE + """,
+c AS (
+    SELECT state_code, income, health_risk_segment, count(*) AS t,
+        sum(CASE WHEN exercise = '1' THEN 1 ELSE 0 END) AS ex,
+        sum(CASE WHEN smoking_status = '1' THEN 1 ELSE 0 END) AS sm
+    FROM known GROUP BY state_code, income, health_risk_segment
+),
+h AS (
+    SELECT state_code, income, health_risk_segment, t,
+        (20000 * ex + t) // (2 * t) AS ex_h, (20000 * sm + t) // (2 * t) AS sm_h,
+        count(*) OVER (PARTITION BY state_code, health_risk_segment) AS n,
+        rank() OVER (PARTITION BY state_code, health_risk_segment
+                     ORDER BY (20000 * ex + t) // (2 * t)) AS rx,
+        rank() OVER (PARTITION BY state_code, health_risk_segment
+                     ORDER BY (20000 * sm + t) // (2 * t) DESC) AS rs
+    FROM c
+)
+SELECT state_code, income, health_risk_segment,
+    CAST(t AS BIGINT) AS total_in_cohort,
+    ex_h::DOUBLE / 100 AS exercise_rate,
+    sm_h::DOUBLE / 100 AS smoking_rate,
+    CASE WHEN n = 1 THEN 0.0
+         ELSE ((20000 * (rx - 1) + (n - 1)) // (2 * (n - 1)))::DOUBLE / 100 END
+        AS exercise_percentile,
+    CASE WHEN n = 1 THEN 0.0
+         ELSE ((20000 * (rs - 1) + (n - 1)) // (2 * (n - 1)))::DOUBLE / 100 END
+        AS smoking_percentile,
+    CAST(ntile(4) OVER (PARTITION BY state_code, health_risk_segment
+                        ORDER BY t DESC, income) AS BIGINT) AS size_quartile
+FROM h
+ORDER BY state_code, health_risk_segment, total_in_cohort DESC, income
+"""

@@ -70,33 +70,41 @@ def risk_share_within_income(fact: DataFrame) -> DataFrame:
 
 
 def cohort_behavior(fact: DataFrame, incomes: Sequence[str] | None = LOWEST_INCOMES,
-                    tiles: int = 2) -> DataFrame:
+                    tiles: int = 2, by: Sequence[str] = ()) -> DataFrame:
     """Exercise and smoking rates per (income, segment) cohort, ranked within segment.
 
     ``incomes`` are matched as exact, untrimmed strings (``None`` keeps all).
     Percentiles use rank with gaps: exercise ascending, smoking descending.
     ``size_quartile`` splits each segment into ``tiles`` tiles by cohort size,
-    largest first, ties by income.
+    largest first, ties by income. ``by`` adds grouping keys (such as the
+    state) that also partition every window.
     """
     known = known_rows(fact)
     if incomes is not None:
         known = keep_codes(known, "income", incomes)
-    g = known.groupBy("income", SEGMENT).agg(
+    keys = [*by, "income", SEGMENT]
+    within = [*by, SEGMENT]
+    g = known.groupBy(*keys).agg(
         F.count(F.lit(1)).cast("long").alias("total_in_cohort"),
         count_where(_is("exercise", "1")).alias("ex"),
         count_where(_is("smoking_status", "1")).alias("sm"))
-    g = g.select("income", SEGMENT, "total_in_cohort",
+    g = g.select(*keys, "total_in_cohort",
                  percent_hundredths("ex", "total_in_cohort").alias("ex_h"),
                  percent_hundredths("sm", "total_in_cohort").alias("sm_h"))
     out = g.select(
-        "income", SEGMENT, "total_in_cohort",
+        *keys, "total_in_cohort",
         hundredths_to_double("ex_h").alias("exercise_rate"),
         hundredths_to_double("sm_h").alias("smoking_rate"),
-        percentile_within([SEGMENT], [F.asc("ex_h")]).alias("exercise_percentile"),
-        percentile_within([SEGMENT], [F.desc("sm_h")]).alias("smoking_percentile"),
-        tile_within([SEGMENT], [F.desc("total_in_cohort"), F.asc("income")], tiles)
+        percentile_within(within, [F.asc("ex_h")]).alias("exercise_percentile"),
+        percentile_within(within, [F.desc("sm_h")]).alias("smoking_percentile"),
+        tile_within(within, [F.desc("total_in_cohort"), F.asc("income")], tiles)
         .alias("size_quartile"))
-    return out.orderBy(SEGMENT, F.desc("total_in_cohort"), "income")
+    return out.orderBy(*by, SEGMENT, F.desc("total_in_cohort"), "income")
+
+
+def cohort_behavior_by_state(fact: DataFrame) -> DataFrame:
+    """The all-incomes cohort report within each state, to see the gradient per state."""
+    return cohort_behavior(fact, incomes=None, tiles=4, by=("state_code",))
 
 
 def cohort_behavior_all_incomes(fact: DataFrame) -> DataFrame:
@@ -265,6 +273,10 @@ def cohort_behavior_all_incomes_job(spark: SparkSession, data_dir: str) -> DataF
     return cohort_behavior_all_incomes(health_fact(spark, data_dir))
 
 
+def cohort_behavior_by_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohort_behavior_by_state(health_fact(spark, data_dir))
+
+
 def income_risk_gradient_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return income_risk_gradient(health_fact(spark, data_dir))
 
