@@ -101,3 +101,34 @@ def test_developer_dedupe_across_batches(spark, scratch):
     assert (1, "Employed", "Peru", "0") in out
     assert (2, None, "", "3") in out and (2, None, None, "3") in out
     assert spark.read.parquet(f"{scratch}/clean").where(F.col("response_id") == 1).count() == 1
+
+
+def test_incremental_load_recovers_from_a_crash_inside_a_batch(spark, scratch, layout,
+                                                              monkeypatch):
+    import pytest as _pytest
+
+    from surveyspark.plans import health as health_plans
+    inbox = os.path.join(scratch, "inbox")
+    _deliver(_lines(spark, layout, 0, 12, "2023-03-05", "06"), inbox)
+    _deliver(_lines(spark, layout, 100, 9, "2023-03-12", "07"), inbox)
+    real = health_plans.health_outcomes
+    calls = {"n": 0}
+
+    def failing_once(staged, *args, **kwargs):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            # A simulated crash after this batch's raw rows are written.
+            raise RuntimeError("simulated failure")
+        return real(staged, *args, **kwargs)
+
+    monkeypatch.setattr(incremental.health, "health_outcomes", failing_once)
+    with _pytest.raises(Exception):
+        incremental.load_new_files(spark, inbox, layout, f"{scratch}/t", 1)
+    monkeypatch.setattr(incremental.health, "health_outcomes", real)
+    incremental.load_new_files(spark, inbox, layout, f"{scratch}/t", 1)
+    raw = incremental.loaded_raw(spark, f"{scratch}/t")
+    assert raw.count() == 21 and raw.select("line_no").distinct().count() == 21
+    assert incremental.loaded_fact(spark, f"{scratch}/t").count() == 21
+    files = incremental.loaded_files(spark, f"{scratch}/t").collect()
+    assert sorted((r.source_file, r.n_lines) for r in files) == [
+        ("wk/2023-03-05.dat", 12), ("wk/2023-03-12.dat", 9)]
