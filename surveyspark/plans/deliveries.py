@@ -247,3 +247,32 @@ def late_delivery_trend(lines: DataFrame, layout: DataFrame, max_lag_days: int =
 def late_delivery_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_delivery_trend(health.health_lines(spark, data_dir),
                                health.health_layout(spark, data_dir))
+
+
+def risk_by_delivery_lag(lines: DataFrame, layout: DataFrame, on_time_days: int = 90,
+                         late_days: int = 180) -> DataFrame:
+    """High-risk share of known-segment fact rows per delivery-lag bucket.
+
+    Buckets: ``undated`` (no valid interview date), ``on_time`` (lag at most
+    ``on_time_days``), ``late`` (up to ``late_days``) and ``very_late``
+    (beyond). Shows whether late deliveries differ in outcomes. One pass over
+    the lines: the fact columns and the interview date are cut together.
+    """
+    fields = read_layout(layout)
+    keep = (health.KEY, "received_at", "line")
+    fact = health.health_outcomes(health.stage_health(health.ingest_lines(lines, layout, keep=keep),
+                                                      keep=keep), keep=keep)
+    lag = F.datediff(utc_date("received_at"), interview_date(fields))
+    bucket = (F.when(lag.isNull(), "undated").when(lag <= on_time_days, "on_time")
+              .when(lag <= late_days, "late").otherwise("very_late"))
+    g = health.known_rows(fact).groupBy(bucket.alias("lag_bucket")).agg(
+        F.count(F.lit(1)).cast("long").alias("total_respondents"),
+        count_where(F.col(health.SEGMENT) == "high_risk").alias("high_risk_count"))
+    return g.select("lag_bucket", "total_respondents", "high_risk_count",
+                    rounded_percentage("high_risk_count", "total_respondents")
+                    .alias("high_risk_pct"))
+
+
+def risk_by_delivery_lag_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return risk_by_delivery_lag(health.health_lines(spark, data_dir),
+                                health.health_layout(spark, data_dir))

@@ -112,3 +112,23 @@ SELECT timezone('UTC', to_timestamp(week_start)) AS window_start, state_code,
       + count(*)) // (2 * count(*)))::DOUBLE / 100 AS late_pct
 FROM w GROUP BY week_start, state_code
 """
+
+RISK_BY_DELIVERY_LAG_SQL = LINE_DATES_CTE + """,
+f AS (
+    SELECT line_no, substring(line, 101, 1) AS general_health FROM health_records
+    WHERE substring(line, 101, 1) IN ('1', '2', '3', '4', '5')
+),
+b AS (
+    SELECT CASE WHEN d.interview_date IS NULL THEN 'undated'
+                WHEN date_diff('day', d.interview_date, d.received_date) <= 90 THEN 'on_time'
+                WHEN date_diff('day', d.interview_date, d.received_date) <= 180 THEN 'late'
+                ELSE 'very_late' END AS lag_bucket,
+        f.general_health IN ('4', '5') AS high
+    FROM d JOIN f ON d.line_no = f.line_no
+)
+SELECT lag_bucket, CAST(count(*) AS BIGINT) AS total_respondents,
+    CAST(count(*) FILTER (WHERE high) AS BIGINT) AS high_risk_count,
+    ((20000 * count(*) FILTER (WHERE high) + count(*)) // (2 * count(*)))::DOUBLE / 100
+        AS high_risk_pct
+FROM b GROUP BY lag_bucket
+"""

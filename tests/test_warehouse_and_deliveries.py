@@ -24,6 +24,7 @@ CASES = [
     (deliveries.state_year_counts_job, dsql.STATE_YEAR_COUNTS_SQL),
     (deliveries.state_month_coverage_job, dsql.STATE_MONTH_COVERAGE_SQL),
     (deliveries.late_delivery_trend_job, dsql.LATE_DELIVERY_TREND_SQL),
+    (deliveries.risk_by_delivery_lag_job, dsql.RISK_BY_DELIVERY_LAG_SQL),
 ]
 
 
