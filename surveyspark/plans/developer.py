@@ -307,3 +307,16 @@ def remote_work_by_country_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compensation_by_experience_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return compensation_by_experience(developer_fact(spark, data_dir))
+
+
+def ai_usage_by_experience(fact: DataFrame) -> DataFrame:
+    """Share of each AI-tool usage answer within each recoded professional-years answer."""
+    n = group_counts(fact, ["years_coding_professional", "ai_usage"], "n")
+    return share_of_group(n, ["years_coding_professional"], "n", "experience_total",
+                          "share_pct").select(
+        "years_coding_professional", "ai_usage", F.col("n").cast("long").alias("n"),
+        "experience_total", "share_pct")
+
+
+def ai_usage_by_experience_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ai_usage_by_experience(developer_fact(spark, data_dir))

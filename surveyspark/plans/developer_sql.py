@@ -116,3 +116,13 @@ SELECT country, remote_work, CAST(n AS BIGINT) AS n, CAST(country_total AS BIGIN
     ((20000 * n + country_total) // (2 * country_total))::DOUBLE / 100 AS share_pct
 FROM t
 """
+
+AI_USAGE_BY_EXPERIENCE_SQL = DEVELOPER_FACT_CTE + """,
+c AS (SELECT years_coding_professional, ai_usage, count(*) AS n FROM dev_fact
+      GROUP BY years_coding_professional, ai_usage),
+t AS (SELECT *, sum(n) OVER (PARTITION BY years_coding_professional) AS experience_total FROM c)
+SELECT years_coding_professional, ai_usage, CAST(n AS BIGINT) AS n,
+    CAST(experience_total AS BIGINT) AS experience_total,
+    ((20000 * n + experience_total) // (2 * experience_total))::DOUBLE / 100 AS share_pct
+FROM t
+"""

@@ -23,6 +23,7 @@ CASES = [
     (dev.duplicate_response_ids_job, sql.DUPLICATE_RESPONSE_IDS_SQL),
     (dev.sanitize_headers_job, sql.SANITIZE_HEADERS_SQL),
     (dev.remote_work_by_country_job, sql.REMOTE_WORK_BY_COUNTRY_SQL),
+    (dev.ai_usage_by_experience_job, sql.AI_USAGE_BY_EXPERIENCE_SQL),
 ]
 
 
