@@ -304,3 +304,35 @@ SELECT state_code, income, health_risk_segment,
 FROM h
 ORDER BY state_code, health_risk_segment, total_in_cohort DESC, income
 """
+
+STATE_TREND_BY_INTERVIEW_YEAR_SQL = HEALTH_FACT_CTE + """,
+s AS (
+    SELECT interview_year, state_code, count(*) AS t,
+        sum(CASE WHEN health_risk_segment = 'high_risk' THEN 1 ELSE 0 END) AS hr,
+        sum(CASE WHEN exercise = '1' THEN 1 ELSE 0 END) AS ex,
+        sum(CASE WHEN smoking_status = '1' THEN 1 ELSE 0 END) AS sm
+    FROM known GROUP BY interview_year, state_code HAVING count(*) > 100
+),
+h AS (
+    SELECT interview_year, state_code, t,
+        (20000 * hr + t) // (2 * t) AS hr_h,
+        (20000 * ex + t) // (2 * t) AS ex_h,
+        (20000 * sm + t) // (2 * t) AS sm_h
+    FROM s
+)
+SELECT interview_year, state_code,
+    CAST(t AS BIGINT) AS total_respondents,
+    hr_h::DOUBLE / 100 AS high_risk_pct,
+    ex_h::DOUBLE / 100 AS exercise_pct,
+    sm_h::DOUBLE / 100 AS smoker_pct,
+    CAST(rank() OVER (PARTITION BY interview_year ORDER BY hr_h DESC) AS BIGINT)
+        AS high_risk_rank,
+    CAST(rank() OVER (PARTITION BY interview_year ORDER BY ex_h DESC) AS BIGINT)
+        AS exercise_rank,
+    (lag(hr_h) OVER (PARTITION BY interview_year ORDER BY state_code))::DOUBLE / 100
+        AS prev_state_high_risk_pct,
+    (hr_h - lag(hr_h) OVER (PARTITION BY interview_year ORDER BY state_code))::DOUBLE / 100
+        AS diff_from_prev_state
+FROM h
+ORDER BY interview_year, high_risk_rank, state_code
+"""

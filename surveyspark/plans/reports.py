@@ -129,33 +129,42 @@ def income_risk_gradient(fact: DataFrame, top_income: str = TOP_INCOME) -> DataF
 
 # ------------------------------------------------------------- state reports
 
-def state_health_ranking(fact: DataFrame, threshold: int = 100) -> DataFrame:
+def state_health_ranking(fact: DataFrame, threshold: int = 100,
+                         by: Sequence[str] = ()) -> DataFrame:
     """Per state: risk, exercise and smoking percentages, ranks and the lag by state code.
 
     Small states are suppressed before the windows, so ranks and lags skip them.
+    ``by`` adds grouping keys (such as the interview year) that partition the
+    ranks and lags.
     """
-    g = known_rows(fact).groupBy("state_code").agg(
+    keys = [*by, "state_code"]
+    g = known_rows(fact).groupBy(*keys).agg(
         F.count(F.lit(1)).cast("long").alias("total_respondents"),
         count_where(_is(SEGMENT, HIGH)).alias("hr"),
         count_where(_is("exercise", "1")).alias("ex"),
         count_where(_is("smoking_status", "1")).alias("sm"))
     g = suppress_small_groups(g, "total_respondents", threshold)
-    g = g.select("state_code", "total_respondents",
+    g = g.select(*keys, "total_respondents",
                  percent_hundredths("hr", "total_respondents").alias("hr_h"),
                  percent_hundredths("ex", "total_respondents").alias("ex_h"),
                  percent_hundredths("sm", "total_respondents").alias("sm_h"))
-    prev = previous_value("hr_h", [F.asc("state_code")])
+    prev = previous_value("hr_h", [F.asc("state_code")], by)
     out = g.select(
-        "state_code", "total_respondents",
+        *keys, "total_respondents",
         hundredths_to_double("hr_h").alias("high_risk_pct"),
         hundredths_to_double("ex_h").alias("exercise_pct"),
         hundredths_to_double("sm_h").alias("smoker_pct"),
-        rank_by([F.desc("hr_h")]).alias("high_risk_rank"),
-        rank_by([F.desc("ex_h")]).alias("exercise_rank"),
+        rank_by([F.desc("hr_h")], by).alias("high_risk_rank"),
+        rank_by([F.desc("ex_h")], by).alias("exercise_rank"),
         hundredths_to_double(prev).alias("prev_state_high_risk_pct"),
-        hundredths_to_double(change_from_previous("hr_h", [F.asc("state_code")]))
+        hundredths_to_double(change_from_previous("hr_h", [F.asc("state_code")], by))
         .alias("diff_from_prev_state"))
-    return out.orderBy("high_risk_rank", "state_code")
+    return out.orderBy(*by, "high_risk_rank", "state_code")
+
+
+def state_trend_by_interview_year(fact: DataFrame, threshold: int = 100) -> DataFrame:
+    """The state ranking computed separately within each interview year."""
+    return state_health_ranking(fact, threshold, by=("interview_year",))
 
 
 def state_extremes(ranking: DataFrame, k: int = 5) -> DataFrame:
@@ -285,6 +294,10 @@ def state_health_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return state_health_ranking(health_fact(spark, data_dir))
 
 
+def state_trend_by_interview_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return state_trend_by_interview_year(health_fact(spark, data_dir))
+
+
 def state_extremes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return state_extremes(state_health_ranking(health_fact(spark, data_dir)))
 

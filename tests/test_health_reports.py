@@ -26,6 +26,7 @@ CASES = [
     (reports.income_risk_gradient_job, sql.INCOME_RISK_GRADIENT_SQL),
     (reports.segment_behavior_gap_job, sql.SEGMENT_BEHAVIOR_GAP_SQL),
     (reports.state_extremes_job, sql.STATE_EXTREMES_SQL),
+    (reports.state_trend_by_interview_year_job, sql.STATE_TREND_BY_INTERVIEW_YEAR_SQL),
 ]
 
 
