@@ -336,3 +336,5 @@ SELECT interview_year, state_code,
 FROM h
 ORDER BY interview_year, high_risk_rank, state_code
 """
+
+COHORT_BEHAVIOR_BY_SEX_SQL = COHORT_BEHAVIOR_BY_STATE_SQL.replace("state_code", "sex")

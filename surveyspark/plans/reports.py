@@ -107,6 +107,11 @@ def cohort_behavior_by_state(fact: DataFrame) -> DataFrame:
     return cohort_behavior(fact, incomes=None, tiles=4, by=("state_code",))
 
 
+def cohort_behavior_by_sex(fact: DataFrame) -> DataFrame:
+    """The all-incomes cohort report within each sex code (exact strings, blanks included)."""
+    return cohort_behavior(fact, incomes=None, tiles=4, by=("sex",))
+
+
 def cohort_behavior_all_incomes(fact: DataFrame) -> DataFrame:
     """The cohort report over every income code present, in size quartiles."""
     return cohort_behavior(fact, incomes=None, tiles=4)
@@ -286,6 +291,10 @@ def cohort_behavior_by_state_job(spark: SparkSession, data_dir: str) -> DataFram
     return cohort_behavior_by_state(health_fact(spark, data_dir))
 
 
+def cohort_behavior_by_sex_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohort_behavior_by_sex(health_fact(spark, data_dir))
+
+
 def income_risk_gradient_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return income_risk_gradient(health_fact(spark, data_dir))
 

@@ -17,6 +17,7 @@ CASES = [
     (reports.cohort_behavior_job, sql.COHORT_BEHAVIOR_SQL),
     (reports.cohort_behavior_all_incomes_job, sql.COHORT_BEHAVIOR_ALL_INCOMES_SQL),
     (reports.cohort_behavior_by_state_job, sql.COHORT_BEHAVIOR_BY_STATE_SQL),
+    (reports.cohort_behavior_by_sex_job, sql.COHORT_BEHAVIOR_BY_SEX_SQL),
     (reports.risk_share_within_income_job, sql.RISK_SHARE_WITHIN_INCOME_SQL),
     (reports.health_cell_counts_job, sql.HEALTH_CELL_COUNTS_SQL),
     (reports.state_segment_shares_job, sql.STATE_SEGMENT_SHARES_SQL),
