@@ -272,24 +272,25 @@ SELECT line_no, state_code, interview_year, sex, age_group, education, income, g
 FROM fact
 """
 
-COHORT_BEHAVIOR_BY_STATE_SQL = HEALTH_FACT_CTE + """,
+# The all-incomes cohort report within each value of a grouping key.
+COHORT_BEHAVIOR_WITHIN_TEMPLATE = """,
 c AS (
-    SELECT state_code, income, health_risk_segment, count(*) AS t,
+    SELECT {key}, income, health_risk_segment, count(*) AS t,
         sum(CASE WHEN exercise = '1' THEN 1 ELSE 0 END) AS ex,
         sum(CASE WHEN smoking_status = '1' THEN 1 ELSE 0 END) AS sm
-    FROM known GROUP BY state_code, income, health_risk_segment
+    FROM known GROUP BY {key}, income, health_risk_segment
 ),
 h AS (
-    SELECT state_code, income, health_risk_segment, t,
+    SELECT {key}, income, health_risk_segment, t,
         (20000 * ex + t) // (2 * t) AS ex_h, (20000 * sm + t) // (2 * t) AS sm_h,
-        count(*) OVER (PARTITION BY state_code, health_risk_segment) AS n,
-        rank() OVER (PARTITION BY state_code, health_risk_segment
+        count(*) OVER (PARTITION BY {key}, health_risk_segment) AS n,
+        rank() OVER (PARTITION BY {key}, health_risk_segment
                      ORDER BY (20000 * ex + t) // (2 * t)) AS rx,
-        rank() OVER (PARTITION BY state_code, health_risk_segment
+        rank() OVER (PARTITION BY {key}, health_risk_segment
                      ORDER BY (20000 * sm + t) // (2 * t) DESC) AS rs
     FROM c
 )
-SELECT state_code, income, health_risk_segment,
+SELECT {key}, income, health_risk_segment,
     CAST(t AS BIGINT) AS total_in_cohort,
     ex_h::DOUBLE / 100 AS exercise_rate,
     sm_h::DOUBLE / 100 AS smoking_rate,
@@ -299,12 +300,15 @@ SELECT state_code, income, health_risk_segment,
     CASE WHEN n = 1 THEN 0.0
          ELSE ((20000 * (rs - 1) + (n - 1)) // (2 * (n - 1)))::DOUBLE / 100 END
         AS smoking_percentile,
-    CAST(ntile(4) OVER (PARTITION BY state_code, health_risk_segment
+    CAST(ntile(4) OVER (PARTITION BY {key}, health_risk_segment
                         ORDER BY t DESC, income) AS BIGINT) AS size_quartile
 FROM h
-ORDER BY state_code, health_risk_segment, total_in_cohort DESC, income
+ORDER BY {key}, health_risk_segment, total_in_cohort DESC, income
 """
 
+COHORT_BEHAVIOR_BY_STATE_SQL = HEALTH_FACT_CTE + COHORT_BEHAVIOR_WITHIN_TEMPLATE.format(
+    key="state_code")
+
 STATE_TREND_BY_INTERVIEW_YEAR_SQL = HEALTH_FACT_CTE + """,
 s AS (
     SELECT interview_year, state_code, count(*) AS t,
@@ -337,4 +341,4 @@ FROM h
 ORDER BY interview_year, high_risk_rank, state_code
 """
 
-COHORT_BEHAVIOR_BY_SEX_SQL = COHORT_BEHAVIOR_BY_STATE_SQL.replace("state_code", "sex")
+COHORT_BEHAVIOR_BY_SEX_SQL = HEALTH_FACT_CTE + COHORT_BEHAVIOR_WITHIN_TEMPLATE.format(key="sex")
