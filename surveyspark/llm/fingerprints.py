@@ -53,7 +53,14 @@ def paragraphs_vector(text: str) -> np.ndarray:
     # Paragraphs too short for a phrase count by their words.
     short = np.bincount(paragraph_of)[paragraph_of] < PHRASE_WORDS
     phrases.append(words[short])
+    phrases_of = [paragraph_of[:0]]
+    if len(words) >= PHRASE_WORDS:
+        phrases_of.append(paragraph_of[PHRASE_WORDS - 1:][whole])
+    phrases_of.append(paragraph_of[short])
+    # A phrase counts once in a paragraph, so runs of one word don't drown the rest.
     hashed = np.concatenate(phrases)
+    keys = hashed + np.concatenate(phrases_of).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    hashed = hashed[np.unique(keys, return_index=True)[1]]
     lanes = (hashed >> np.uint64(8)).astype(np.int64) % LIKENESS_LANES
     signs = (hashed & np.uint64(1)).astype(np.int64) * 2 - 1
     counts = np.bincount(lanes, weights=signs, minlength=LIKENESS_LANES).astype(np.int64)

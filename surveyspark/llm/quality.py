@@ -31,6 +31,7 @@ ROUNDS = 2
 SURE = 0.98  # probability from which a view labels a document for the other
 DIMENSIONS = 1 << 20
 EPOCHS, BATCH, RATE = 8, 128, 0.15
+CAUTION = 1e-4  # slows the weights of rare features
 
 _IN_WORD = np.zeros(256, dtype=bool)
 _IN_WORD[ord("0"):ord("9") + 1] = _IN_WORD[ord("a"):ord("z") + 1] = _IN_WORD[0x80:] = True
@@ -67,7 +68,7 @@ class LinearView:
 
     def __init__(self, rows: list[np.ndarray], labels: np.ndarray):
         self.weights = np.zeros(DIMENSIONS, dtype=np.float32)
-        squares = np.full(DIMENSIONS, 1e-6, dtype=np.float32)
+        squares = np.full(DIMENSIONS, CAUTION, dtype=np.float32)
         share = np.clip(labels.mean(), 0.01, 0.99)
         self.bias = float(np.log(share / (1 - share)))
         order = np.random.default_rng(0)
