@@ -10,6 +10,7 @@ command with ``spark-submit`` and ship the package with ``--py-files``.
 from __future__ import annotations
 
 import importlib
+import logging
 import sys
 
 from surveyspark.session import build_session
@@ -22,6 +23,7 @@ def main(argv: list[str]) -> int:
     target, data_dir, out_dir = argv
     module_name, _, func_name = target.partition(":")
     job = getattr(importlib.import_module(module_name), func_name)
+    logging.basicConfig(level=logging.INFO, format="%(message)s")  # jobs log their row counts
     spark = build_session()
     job(spark, data_dir).write.mode("overwrite").parquet(out_dir)
     spark.stop()

@@ -93,24 +93,20 @@ def health_field_profile(raw: DataFrame, fields: list[str]) -> DataFrame:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Each line with its character count and problem list ('' when clean)."""
     return lines.select(health.KEY, "source_file", F.length("line").cast("int").alias("n_chars"),
-                        line_problems().alias("problems"), "line")
+                        line_problems().alias("problems"), "line", "received_at")
 
 
 def quarantine_lines(lines: DataFrame, root: str) -> DataFrame:
-    """Write malformed lines to ``root/quarantine`` and clean ones to ``root/clean``.
+    """Write malformed lines to ``root/kind=quarantine``, clean ones to ``root/kind=clean``.
 
-    One pass: the classification is cached for the two writes (it is a narrow
-    projection, so a lost block is simply recomputed from the source).
+    One pass and one write, partitioned by kind; both keep the line and its
+    delivery time unchanged. Returns the malformed lines without their text.
     """
-    classified = classify_lines(lines).persist()
-    try:
-        bad = classified.where(F.col("problems") != "")
-        bad.drop("line").write.mode("overwrite").parquet(f"{root}/quarantine")
-        classified.where(F.col("problems") == "").drop("problems").write.mode(
-            "overwrite").parquet(f"{root}/clean")
-    finally:
-        classified.unpersist()
-    return lines.sparkSession.read.parquet(f"{root}/quarantine")
+    kind = F.when(F.col("problems") == "", "clean").otherwise("quarantine")
+    classify_lines(lines).withColumn("kind", kind).write.partitionBy("kind").mode(
+        "overwrite").parquet(root)
+    return (lines.sparkSession.read.parquet(root).where("kind = 'quarantine'")
+            .drop("line", "received_at", "kind"))
 
 
 def duplicate_health_lines(lines: DataFrame) -> DataFrame:

@@ -9,9 +9,11 @@ answers stay; the uniqueness checks report them.
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from surveyspark.functions.codes import categorize_text, recode
 from surveyspark.functions.text import is_ascii_digits, trim_columns
@@ -19,7 +21,8 @@ from surveyspark.operators.aggregates import deduplicate, group_counts, share_of
 from surveyspark.operators.filters import require_not_null, select_renamed
 from surveyspark.operators.windows import over_count_histogram
 from surveyspark.functions.metrics import rounded_percentage
-from surveyspark.sources.survey_csv import sanitize_columns, sanitized_columns
+from surveyspark.sources.survey_csv import (read_survey_csv, sanitize_columns,
+                                            sanitized_columns)
 from surveyspark.sources.tables import (materialize_table, materialize_view, new_run_dir,
                                         read_table)
 
@@ -225,6 +228,17 @@ def developer_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return survey_responses(stage_developer(raw_developer(spark, data_dir)))
 
 
+def ingest_developer_csv(spark: SparkSession, path: str, target: str, fmt: str = "parquet",
+                         options: Mapping[str, str] | None = None,
+                         schema: StructType | str | None = None) -> DataFrame:
+    """Read CSV export files, clean them and overwrite the raw table at ``target``."""
+    rows = read_survey_csv(spark, path, schema)
+    stored = materialize_table(ingest_developer_rows(rows), target, fmt=fmt, options=options)
+    log.info("developer rows: raw %s, columns %s, clean %s", rows.count(),
+             len(stored.columns), stored.count())
+    return stored
+
+
 def ingest_developer_survey_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the export into a freshly written raw developer table.
 

@@ -9,8 +9,10 @@ drops don't-know and refused general health and adds a risk segment.
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from surveyspark.functions.codes import bucket_codes
 from surveyspark.functions.text import trim_columns
@@ -23,6 +25,9 @@ log = logging.getLogger(__name__)
 
 KEY = "line_no"
 
+# Copies of one line that a single row expands to when lines are numbered.
+COPIES_PER_TASK = 100_000
+
 # Fields trimmed of outer spaces at ingest.
 TRIMMED_AT_INGEST = ("state_code", "interview_year")
 
@@ -104,13 +109,41 @@ def health_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return health_outcomes(stage_health(raw_health(spark, data_dir)))
 
 
-def ingest_health(spark: SparkSession, path: str, layout: DataFrame, target: str) -> DataFrame:
+def number_copies(lines: DataFrame, layout: DataFrame) -> DataFrame:
+    """Ingested rows keyed by ``(line_sha256, copy_no)``, for lines without numbers.
+
+    Equal lines give equal rows, so they are counted and written out again
+    with the numbers 1 to n. The counts are combined before the shuffle, and a
+    line repeated very often (such as the empty one) is written out by many
+    tasks.
+    """
+    hashed = lines.withColumn("line_sha256", F.sha2("line", 256))
+    rows = ingest_lines(hashed, layout, keep=("line_sha256",))
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    block = F.lit(COPIES_PER_TASK).cast("long")
+    blocks = counted.withColumn("first", F.explode(F.sequence(F.lit(1).cast("long"),
+                                                              F.col("copies"), block)))
+    numbers = F.sequence("first", F.least("copies", F.col("first") + block - 1))
+    fields = [c for c in rows.columns if c != "line_sha256"]
+    return blocks.repartition("line_sha256", "first").select(
+        "line_sha256", F.explode(numbers).alias("copy_no"), *fields)
+
+
+def with_line_numbers(raw: DataFrame) -> DataFrame:
+    """Give rows keyed by text the numeric ``line_no`` that the model jobs use."""
+    return raw.withColumn(KEY, F.xxhash64("line_sha256", "copy_no"))
+
+
+def ingest_health(spark: SparkSession, path: str, layout: DataFrame, target: str,
+                  fmt: str = "parquet", options: Mapping[str, str] | None = None) -> DataFrame:
     """Parse delivered fixed-width text files into the raw table at ``target`` (overwritten).
 
-    Files are read line by line; each row keeps the file it came from.
+    The row key depends on the lines alone, not on how they are spread over files.
     """
-    lines = read_fixed_width_text(spark, path)
-    return materialize_table(ingest_lines(lines, layout, keep=("source_file",)), target)
+    rows = number_copies(read_fixed_width_text(spark, path), layout)
+    stored = materialize_table(rows, target, fmt=fmt, options=options)
+    log.info("raw health rows: %s", stored.count())
+    return stored
 
 
 def ingest_health_records_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -198,6 +198,21 @@ SELECT health_risk_segment, CAST(t AS BIGINT) AS total_respondents,
 FROM c
 """
 
+CHRONIC_CONDITIONS_BY_INCOME_SQL = HEALTH_FACT_CTE + """,
+c AS (
+    SELECT income, count(*) AS t,
+        sum(CASE WHEN heart_disease = '1' THEN 1 ELSE 0 END) AS hd,
+        sum(CASE WHEN asthma = '1' THEN 1 ELSE 0 END) AS a,
+        sum(CASE WHEN diabetes = '1' THEN 1 ELSE 0 END) AS d
+    FROM fact WHERE health_risk_segment <> 'unknown' GROUP BY income
+)
+SELECT income, CAST(t AS BIGINT) AS total_respondents,
+    ((20000 * hd + t) // (2 * t))::DOUBLE / 100 AS heart_disease_pct,
+    ((20000 * a + t) // (2 * t))::DOUBLE / 100 AS asthma_pct,
+    ((20000 * d + t) // (2 * t))::DOUBLE / 100 AS diabetes_pct
+FROM c
+"""
+
 INCOME_RISK_GRADIENT_SQL = HEALTH_FACT_CTE + """,
 c AS (
     SELECT income, count(*) AS t,

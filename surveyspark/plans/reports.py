@@ -238,14 +238,14 @@ def risk_by_bmi_category(fact: DataFrame) -> DataFrame:
                     rounded_percentage("ex", "total_respondents").alias("exercise_pct"))
 
 
-def chronic_conditions_by_segment(fact: DataFrame) -> DataFrame:
-    """Share reporting heart disease, asthma and diabetes ('1') per segment."""
-    g = fact.groupBy(SEGMENT).agg(
+def chronic_conditions_by(fact: DataFrame, group: str) -> DataFrame:
+    """Share reporting heart disease, asthma and diabetes ('1') per value of ``group``."""
+    g = fact.groupBy(group).agg(
         F.count(F.lit(1)).cast("long").alias("total_respondents"),
         count_where(_is("heart_disease", "1")).alias("hd"),
         count_where(_is("asthma", "1")).alias("as"),
         count_where(_is("diabetes", "1")).alias("db"))
-    return g.select(SEGMENT, "total_respondents",
+    return g.select(group, "total_respondents",
                     rounded_percentage("hd", "total_respondents").alias("heart_disease_pct"),
                     rounded_percentage("as", "total_respondents").alias("asthma_pct"),
                     rounded_percentage("db", "total_respondents").alias("diabetes_pct"))
@@ -332,7 +332,11 @@ def risk_by_bmi_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chronic_conditions_by_segment_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return chronic_conditions_by_segment(health_fact(spark, data_dir))
+    return chronic_conditions_by(health_fact(spark, data_dir), SEGMENT)
+
+
+def chronic_conditions_by_income_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return chronic_conditions_by(known_rows(health_fact(spark, data_dir)), "income")
 
 
 def segment_behavior_gap_job(spark: SparkSession, data_dir: str) -> DataFrame:

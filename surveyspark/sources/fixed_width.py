@@ -45,10 +45,9 @@ def read_layout(layout: DataFrame) -> list[LayoutField]:
 def read_fixed_width_text(spark: SparkSession, path: str) -> DataFrame:
     """Read delivered text files line by line as ``(source_file, line)``.
 
-    Line endings ``\\n`` and ``\\r\\n`` both end a line; a lone trailing
-    ``\\r`` left inside a line is kept, as a line reader returns it.
+    Only ``\\n`` ends a line; a carriage return is part of the record.
     """
-    return (spark.read.text(path)
+    return (spark.read.option("lineSep", "\n").text(path)
             .select(F.col("_metadata.file_path").alias("source_file"),
                     F.col("value").alias("line")))
 

@@ -2,15 +2,12 @@
 
 Tables are Parquet folders addressed by path, plus temporary views that give
 them logical names. Storage that outlives a job goes under the shared folder
-the cluster names in ``spark.checkpoint.dir``; only when that is unset (a
-laptop or a test) does :func:`workspace_root` fall back to a fresh local
-temporary folder.
+the cluster names in ``spark.checkpoint.dir``, or, where that is unset, under
+the session's warehouse directory.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 from collections.abc import Mapping
 
@@ -48,10 +45,12 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def materialize_table(df: DataFrame, target: str, name: str | None = None) -> DataFrame:
-    """Store a model as a Parquet table rebuilt in full, optionally named as a view."""
-    overwrite_table(df, target)
-    stored = df.sparkSession.read.parquet(target)
+def materialize_table(df: DataFrame, target: str, name: str | None = None, fmt: str = "parquet",
+                      options: Mapping[str, str] | None = None) -> DataFrame:
+    """Store a model as a table rebuilt in full, optionally named as a view."""
+    overwrite_table(df, target, fmt, options)
+    reader = df.sparkSession.read.format(fmt).schema(df.schema).options(**(options or {}))
+    stored = reader.load(target)
     if name:
         stored.createOrReplaceTempView(name)
     return stored
@@ -60,15 +59,14 @@ def materialize_table(df: DataFrame, target: str, name: str | None = None) -> Da
 def workspace_root(spark: SparkSession) -> str:
     """Shared folder for tables, models and checkpoints of this library.
 
-    Reads ``spark.checkpoint.dir`` from the session. When the cluster names
-    none, a fresh local folder is created and registered as the checkpoint
-    directory, which is only suitable for single-machine runs.
+    Reads ``spark.checkpoint.dir`` from the session; without it, a folder in
+    the warehouse directory is used and registered for checkpoints.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="surveyspark-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_surveyspark"
         spark.sparkContext.setCheckpointDir(root)
     elif spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
@@ -77,10 +75,15 @@ def workspace_root(spark: SparkSession) -> str:
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never reused folder under the workspace for one run of ``job``."""
-    path = f"{workspace_root(spark)}/surveyspark/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{workspace_root(spark)}/surveyspark/{job}/{uuid.uuid4().hex}"
+
+
+def table_version(spark: SparkSession, data_dir: str, name: str) -> tuple:
+    """Path, size and modification time of every file of a table; contents are not read."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(f"{data_dir.rstrip('/')}/{name}.parquet")
+             .select("path", "length", "modificationTime"))
+    return tuple(sorted(tuple(r) for r in files.collect()))
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ The file stream source records which files it has taken (in its checkpoint);
 ``availableNow`` turns it into a batch job that loads only files not loaded
 before, in micro-batches of whole files. Each micro-batch writes its raw
 rows, fact rows and per-file ledger into folders named by the batch id, so a
-batch replayed after a crash overwrites its own output: every line lands
-exactly once whatever the batching, stops and reruns.
+batch replayed after a crash overwrites its own output. Source files that the
+ledger has from an earlier batch are left out, so every line lands exactly
+once whatever the batching, stops, reruns and repeated deliveries.
 """
 
 from __future__ import annotations
@@ -33,8 +34,14 @@ def load_new_files(spark: SparkSession, inbox: str, layout: DataFrame, root: str
     kept = gh.isNotNull() & ~gh.isin(list(health.EXCLUDED_GENERAL_HEALTH))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # A source file delivered again under another name is loaded already.
+        earlier = spark.read.schema("source_file string, batch long").option(
+            "ignoreMissingFiles", "true").parquet(f"{root}/{LOADED_FILES}") if batch_id else None
+        if earlier is not None:
+            batch = batch.join(earlier.where(F.col("batch") < batch_id), "source_file", "left_anti")
         rows = health.ingest_lines(batch, layout_rows,
                                    keep=(health.KEY, "source_file", "received_at"))
+        rows = rows.dropDuplicates([health.KEY])  # a file delivered twice in one batch
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             part = f"batch={batch_id:012d}"

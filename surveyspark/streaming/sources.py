@@ -16,8 +16,13 @@ LINE_SCHEMA = "line_no long, source_file string, received_at timestamp, line str
 def read_delivered(spark: SparkSession, inbox: str, schema: StructType | str,
                    fmt: str = "parquet",
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files arriving in ``inbox``, oldest first, with a fixed schema."""
-    reader = spark.readStream.format(fmt).schema(schema).option("latestFirst", "false")
+    """Stream the files arriving in ``inbox``, oldest first, with a fixed schema.
+
+    Files count as new whatever their modification time: a late delivery is
+    often much older than the newest file.
+    """
+    reader = (spark.readStream.format(fmt).schema(schema).option("latestFirst", "false")
+              .option("maxFileAge", "36500d"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(inbox)

@@ -24,6 +24,7 @@ CASES = [
     (reports.risk_by_age_sex_job, sql.RISK_BY_AGE_SEX_SQL),
     (reports.risk_by_bmi_category_job, sql.RISK_BY_BMI_CATEGORY_SQL),
     (reports.chronic_conditions_by_segment_job, sql.CHRONIC_CONDITIONS_BY_SEGMENT_SQL),
+    (reports.chronic_conditions_by_income_job, sql.CHRONIC_CONDITIONS_BY_INCOME_SQL),
     (reports.income_risk_gradient_job, sql.INCOME_RISK_GRADIENT_SQL),
     (reports.segment_behavior_gap_job, sql.SEGMENT_BEHAVIOR_GAP_SQL),
     (reports.state_extremes_job, sql.STATE_EXTREMES_SQL),

@@ -61,12 +61,59 @@ def test_ingest_health_from_text_files(spark, scratch):
     folder = os.path.join(scratch, "files")
     os.makedirs(folder)
     with open(os.path.join(folder, "wk02.dat"), "w", encoding="utf-8", newline="") as fh:
-        fh.write(" 612 3 04\n07\n")
+        fh.write(" 612 3 04\n07\n\n\n\n08\r12\r\n")
     layout = spark.createDataFrame(
         [("state_code", 1, 2, True), ("interview_year", 3, 2, True),
          ("general_health", 6, 1, True)], "field_name string, start_pos int, width int, "
                                           "cut_at_ingest boolean")
     stored = ingest_health(spark, folder, layout, os.path.join(scratch, "raw"))
     got = sorted((r.state_code, r.interview_year, r.general_health) for r in stored.collect())
-    assert got == [("07", "", ""), ("6", "12", "3")]
-    assert stored.columns[0] == "source_file"
+    assert got == [("", "", "")] * 3 + [("07", "", ""), ("08", "\r1", "\r"), ("6", "12", "3")]
+    assert sorted(r.copy_no for r in stored.where("state_code = ''").collect()) == [1, 2, 3]
+
+
+def test_text_ingest_feeds_the_model_split(spark, sf0001, scratch, monkeypatch):
+    from surveyspark.plans import features, health
+    monkeypatch.setattr(health, "COPIES_PER_TASK", 2)
+    lines = health.health_lines(spark, sf0001)
+    lines.select("line").union(lines.select("line").limit(5)).write.text(f"{scratch}/files")
+    raw = health.ingest_health(spark, f"{scratch}/files", health.health_layout(spark, sf0001),
+                               f"{scratch}/raw", "json")
+    assert raw.select("line_sha256", "copy_no").distinct().count() == lines.count() + 5
+    fact = health.health_outcomes(health.stage_health(health.with_line_numbers(raw)))
+    split = features.split(features.base_features(features.training_rows(fact)))
+    assert {r.is_test for r in split.select("is_test").distinct().collect()} == {True, False}
+
+
+def test_developer_csv_becomes_the_raw_table(spark, sf0001, scratch):
+    from surveyspark.plans import developer
+    from surveyspark.sources.survey_csv import write_survey_csv
+    rows = developer.developer_rows(spark, sf0001)
+    write_survey_csv(rows, f"{scratch}/export", num_files=2)
+    stored = developer.ingest_developer_csv(spark, f"{scratch}/export", f"{scratch}/raw",
+                                            schema=rows.schema)
+    want = developer.ingest_developer_rows(rows)
+    assert stored.count() == want.count() and stored.exceptAll(want).isEmpty()
+
+
+def test_quarantine_keeps_every_line(spark, sf001, scratch):
+    from surveyspark.plans import deliveries, health
+    lines = health.health_lines(spark, sf001)
+    deliveries.quarantine_lines(lines, f"{scratch}/sorted")
+    kept = spark.read.parquet(f"{scratch}/sorted")
+    columns = ["line_no", "source_file", "received_at", "line"]
+    assert kept.count() == lines.count()
+    assert lines.select(columns).exceptAll(kept.select(columns)).isEmpty()
+
+
+def test_workspace_without_checkpoint_folder_is_in_the_warehouse():
+    from types import SimpleNamespace
+
+    from surveyspark.sources.tables import workspace_root
+    named = []
+    context = SimpleNamespace(getCheckpointDir=lambda: named[-1] if named else None,
+                              setCheckpointDir=named.append)
+    settings = {"spark.sql.warehouse.dir": "hdfs:/warehouse"}
+    session = SimpleNamespace(sparkContext=context, conf=SimpleNamespace(
+        get=lambda key, default=None: settings.get(key, default)))
+    assert workspace_root(session).startswith("hdfs:/warehouse/") and named

@@ -132,3 +132,22 @@ def test_incremental_load_recovers_from_a_crash_inside_a_batch(spark, scratch, l
     files = incremental.loaded_files(spark, f"{scratch}/t").collect()
     assert sorted((r.source_file, r.n_lines) for r in files) == [
         ("wk/2023-03-05.dat", 12), ("wk/2023-03-12.dat", 9)]
+
+
+def test_old_files_and_repeated_deliveries(spark, scratch, layout):
+    inbox = os.path.join(scratch, "inbox")
+    first = _lines(spark, layout, 0, 12, "2023-03-05", "06")
+    late = _lines(spark, layout, 100, 8, "2023-03-12", "07")
+    for wave, days_old in ((first, 0), (late, 30), (first, 0)):
+        before = set(os.listdir(inbox)) if os.path.exists(inbox) else set()
+        _deliver(wave, inbox)
+        for name in set(os.listdir(inbox)) - before:
+            path = os.path.join(inbox, name)
+            stamp = os.stat(path).st_mtime - days_old * 86400
+            os.utime(path, (stamp, stamp))
+        incremental.load_new_files(spark, inbox, layout, f"{scratch}/loads")
+    assert incremental.loaded_raw(spark, f"{scratch}/loads").count() == 20
+    assert incremental.loaded_files(spark, f"{scratch}/loads").count() == 2
+    health_stream.start_health_ingest(read_delivered_lines(spark, inbox), layout,
+                                      f"{scratch}/raw", f"{scratch}/c")
+    assert spark.read.parquet(f"{scratch}/raw").select("line_no").distinct().count() == 20
