@@ -128,8 +128,8 @@ def _pack_batches(batches: Iterator[pa.RecordBatch], vocabulary: bytes, size: in
     for batch in batches:
         id_type = batch.schema.field(0).type
         pieces: list[tuple] = []
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            ids = encoding.encode_ordinary(text or "")
+        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            ids = encoding.encode_ordinary(text.as_py() or "")
             ids.append(END_OF_DOCUMENT)
             rows(packer.add(doc_id, np.array(ids, dtype="<u4")), pieces)
             if len(pieces) >= 4096:
