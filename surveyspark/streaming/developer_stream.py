@@ -2,8 +2,8 @@
 
 Each record is cleaned as in the batch ingest, then deduplicated across the
 whole stream on a SHA-256 fingerprint of all its cleaned values (NULL kept
-distinct from the empty string). The state therefore holds 32 bytes per
-distinct record rather than the record itself.
+distinct from the empty string). The state therefore holds 64
+characters per distinct record rather than the record itself.
 """
 
 from __future__ import annotations
