@@ -12,8 +12,8 @@ with its right context, so a passage is looked at once however often it occurs:
 
 1. a phrase whose context after the trigger is unique holds no repeated string;
 2. phrases equal in their whole reach repeat entirely;
-3. only phrases at the edge of a repeat are opened, and their strings are
-   grouped one by one.
+3. only phrases at the edge of a repeat are opened: their bytes are parsed again
+   with a shorter reach, and in the end string by string.
 
 Only equality up to ``length`` bytes matters, so the suffix order is taken from
 hashes of the truncated suffixes.
@@ -21,8 +21,8 @@ hashes of the truncated suffixes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,18 +35,22 @@ from surveyspark.sources.tables import checkpointed, read_table
 
 STRING_BYTES = 200
 TRIGGER_BYTES = 16
-REACH_BYTES = 96
+REACHES = (96, 16, 1)  # a reach of one compares single strings
+PACK_LEVEL = 3
 _PLACE = np.uint64((1 << 21) - 1)  # low bits that carry a position within a block
+_PHRASES = "document_no long, part long, first long, last long, core long, whole long"
 
 
-def phrases(raw: np.ndarray, length: int, reach: int) -> Iterator[np.ndarray]:
-    """Columns ``first, last, core, whole`` of the phrases of a text, by blocks.
+def phrases(raw: np.ndarray, bounds: np.ndarray, length: int, reach: int) -> Iterator[np.ndarray]:
+    """Columns ``text, first, last, core, whole`` of the phrases of joined texts, by blocks.
 
-    ``first`` to ``last`` are the starts of the strings of ``length`` bytes
-    whose first ``reach`` positions have the same trigger. ``core`` hashes the
-    bytes after the trigger that all of them contain, ``whole`` everything
-    they cover.
+    Text ``i`` lies between ``bounds[i]`` and ``bounds[i + 1]``. ``first`` to
+    ``last`` are the starts in ``raw`` of the strings of ``length`` bytes whose
+    first ``reach`` positions have the same trigger. ``core`` hashes the bytes
+    after the trigger that all of them contain, ``whole`` everything they cover.
     """
+    # Starts from which a string would leave its text form stretches of their own.
+    limits = np.union1d(bounds, np.maximum(bounds[:-1], bounds[1:] - length + 1))
     for begin in range(0, len(raw) - length + 1, BLOCK_BYTES // 2):
         part = raw[begin:begin + BLOCK_BYTES // 2 + length - 1]
         starts = len(part) - length + 1
@@ -59,30 +63,41 @@ def phrases(raw: np.ndarray, length: int, reach: int) -> Iterator[np.ndarray]:
         ahead = np.minimum.accumulate(blocks, axis=1).ravel()[reach - 1:][:starts]
         behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()[:starts]
         trigger = (np.minimum(ahead, behind) & _PLACE).astype(np.int64)
-        first = np.concatenate([[0], np.flatnonzero(np.diff(trigger)) + 1])
+        edge = np.diff(trigger, prepend=-1) != 0
+        edge[limits[slice(*np.searchsorted(limits, (begin, begin + starts)))] - begin] = True
+        first = np.flatnonzero(edge)
         last = np.append(first[1:] - 1, starts - 1)
+        text = np.searchsorted(bounds, first + begin, side="right") - 1
+        inside = first + begin + length <= bounds[np.minimum(text + 1, len(bounds) - 1)]
+        first, last, text = first[inside], last[inside], text[inside]
         at = trigger[first]
         core = span_hashes(part, at, at + length - reach + 1)
         whole = span_hashes(part, first, last + length)
-        yield np.stack([first + begin, last + begin, core.view(np.int64), whole.view(np.int64)])
+        yield np.stack([text, first + begin, last + begin, core.view(np.int64),
+                        whole.view(np.int64)])
 
 
-def _phrase_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _phrase_batches(batches: Iterator[pa.RecordBatch], length: int, reach: int
+                    ) -> Iterator[pa.RecordBatch]:
+    """Phrases of texts ``(document_no, part, text)`` that begin at byte ``part``."""
     for batch in batches:
-        numbers, found = [np.empty(0, np.int64)], [np.empty((4, 0), np.int64)]
-        for number, text in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist()):
-            raw = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), dtype=np.uint8)
-            for part in phrases(raw, length, REACH_BYTES):
-                numbers.append(np.full(part.shape[1], number))
-                found.append(part)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c) for c in (np.concatenate(numbers), *np.concatenate(found, axis=1))],
-            names=["document_no", "first", "last", "core", "whole"])
+        texts = batch.column(2).cast(pa.large_binary()).fill_null(b"")
+        _, bounds, data = texts.buffers()
+        bounds = np.frombuffer(bounds or bytes(8), np.int64)[texts.offset:][:len(texts) + 1]
+        raw = np.frombuffer(data or b"", np.uint8)[bounds[0]:bounds[-1]]
+        bounds = bounds - bounds[0]
+        number, part = (batch.column(c).to_numpy() for c in range(2))
+        for text, first, last, core, whole in phrases(raw, bounds, length, reach):
+            shift = part[text] - bounds[text]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c) for c in (number[text], part[text], first + shift, last + shift,
+                                       core, whole)],
+                names=["document_no", "part", "first", "last", "core", "whole"])
 
 
 def _pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts as compressed bytes, which is how they travel."""
-    pack = zstandard.ZstdCompressor(level=1).compress
+    pack = zstandard.ZstdCompressor(level=PACK_LEVEL).compress
     for batch in batches:
         packed = [pack((t or "").encode("utf-8", "surrogatepass"))
                   for t in batch.column(2).to_pylist()]
@@ -91,20 +106,19 @@ def _pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                          names=["document_no", "doc_id", "packed"])
 
 
-def _string_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The hash of every string that starts in an open phrase."""
-    unpack = zstandard.ZstdDecompressor().decompress
+def _open_batches(batches: Iterator[pa.RecordBatch], length: int,
+                  read: Callable[[bytes], bytes]) -> Iterator[pa.RecordBatch]:
+    """The bytes that the given phrases of each text cover, as texts of their own."""
     for batch in batches:
-        out = [(np.empty(0, np.int64),) * 3]
-        for number, packed, spans in zip(*(batch.column(c).to_pylist() for c in range(3))):
-            raw = np.frombuffer(unpack(packed), dtype=np.uint8)
-            for span in spans:
-                part = raw[span["first"]:span["last"] + length]
-                hashes = rolling_hashes(part, length).view(np.int64)
-                out.append((np.full(len(hashes), number),
-                            np.arange(span["first"], span["last"] + 1), hashes))
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)],
-                                         names=["document_no", "first", "string"])
+        rows: list[tuple] = []
+        for number, part, stored, spans in zip(*(c.to_pylist() for c in batch.columns)):
+            data = read(stored)
+            rows += [(number, s["first"], data[s["first"] - part:s["last"] - part + length])
+                     for s in spans]
+        columns = list(zip(*rows)) if rows else [[]] * 3
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary()))],
+            names=["document_no", "part", "text"])
 
 
 def _cut_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -131,30 +145,34 @@ def _cut_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
 
 def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
     """Spans ``(document_no, first, last)`` of starts of strings that occur again."""
-    found = docs.mapInArrow(partial(_phrase_batches, length=length),
-                            "document_no long, first long, last long, core long, whole long")
-    shared = found.groupBy("core").count().where("count > 1").select("core")
-    again = checkpointed(found.join(shared, "core"))
+    texts = docs.select("document_no", F.lit(0).cast("long").alias("part"), "text")
+    stored, read = _packed(docs).select("document_no", F.lit(0).cast("long").alias("part"),
+                                        F.col("packed").alias("text")), zstandard.decompress
     place = F.struct("document_no", "first")
-    dictionary = checkpointed(again.groupBy("core", "whole").agg(
-        F.count("*").alias("uses"), F.min(place).alias("entry")))
-    edges = dictionary.groupBy("core").count().where("count > 1").select(
-        "core", F.lit(True).alias("edge"))
-    entries = dictionary.join(edges, "core", "left")
-    marked = again.join(entries, ["core", "whole"])
-    whole = marked.where("uses > 1").select("document_no", "first", "last")
-
-    # One occurrence of each distinct phrase at an edge stands for all of them.
-    opened = (marked.where(F.col("edge") & (place == F.col("entry"))).groupBy("document_no")
-              .agg(F.collect_list(F.struct("first", "last")).alias("spans")))
-    strings = (_packed(docs).join(opened, "document_no").select("document_no", "packed", "spans")
-               .mapInArrow(partial(_string_batches, length=length),
-                           "document_no long, first long, string long"))
-    strings = checkpointed(strings)
-    twice = strings.groupBy("string").count().where("count > 1").select("string")
-    single = strings.join(twice, "string").select("document_no", "first",
-                                                  F.col("first").alias("last"))
-    return whole.unionByName(single)
+    spans: list[DataFrame] = []
+    for reach in REACHES:
+        found = texts.mapInArrow(partial(_phrase_batches, length=length, reach=reach), _PHRASES)
+        shared = found.groupBy("core").count().where("count > 1").select("core")
+        again = checkpointed(found.join(shared, "core"))
+        dictionary = checkpointed(again.groupBy("core", "whole").agg(
+            F.count("*").alias("uses"), F.min(place).alias("entry"),
+            F.min_by(F.struct("part", "last"), place).alias("rest")))
+        repeated = dictionary.where("uses > 1").select("core", "whole")
+        spans.append(again.join(repeated, ["core", "whole"])
+                     .select("document_no", "first", "last"))
+        if reach == REACHES[-1]:
+            break
+
+        # One occurrence of each distinct phrase at an edge stands for all of them.
+        edges = dictionary.groupBy("core").count().where("count > 1").select("core")
+        opened = (dictionary.join(edges, "core").groupBy("entry.document_no", "rest.part")
+                  .agg(F.collect_list(F.struct("entry.first", "rest.last")).alias("spans")))
+        texts = checkpointed(stored.join(opened, ["document_no", "part"])
+                             .select("document_no", "part", "text", "spans")
+                             .mapInArrow(partial(_open_batches, length=length, read=read),
+                                         "document_no long, part long, text binary"))
+        stored, read = texts, bytes
+    return reduce(DataFrame.unionByName, spans)
 
 
 def _packed(docs: DataFrame) -> DataFrame:
