@@ -143,6 +143,14 @@ def _cut_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
             names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
+def _keys(rows: DataFrame, *columns: str) -> DataFrame:
+    """Key columns of grouped rows as new values, so that a join shuffles them again.
+
+    Spark can split a hot key only when both sides of a join come from a shuffle.
+    """
+    return rows.select(*[F.col(c).bitwiseXOR(F.lit(0)).alias(c) for c in columns])
+
+
 def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
     """Spans ``(document_no, first, last)`` of starts of strings that occur again."""
     texts = docs.select("document_no", F.lit(0).cast("long").alias("part"), "text")
@@ -152,19 +160,19 @@ def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
     spans: list[DataFrame] = []
     for reach in REACHES:
         found = texts.mapInArrow(partial(_phrase_batches, length=length, reach=reach), _PHRASES)
-        shared = found.groupBy("core").count().where("count > 1").select("core")
+        shared = _keys(found.groupBy("core").count().where("count > 1"), "core")
         again = checkpointed(found.join(shared, "core"))
         dictionary = checkpointed(again.groupBy("core", "whole").agg(
             F.count("*").alias("uses"), F.min(place).alias("entry"),
             F.min_by(F.struct("part", "last"), place).alias("rest")))
-        repeated = dictionary.where("uses > 1").select("core", "whole")
+        repeated = _keys(dictionary.where("uses > 1"), "core", "whole")
         spans.append(again.join(repeated, ["core", "whole"])
                      .select("document_no", "first", "last"))
         if reach == REACHES[-1]:
             break
 
         # One occurrence of each distinct phrase at an edge stands for all of them.
-        edges = dictionary.groupBy("core").count().where("count > 1").select("core")
+        edges = _keys(dictionary.groupBy("core").count().where("count > 1"), "core")
         opened = (dictionary.join(edges, "core").groupBy("entry.document_no", "rest.part")
                   .agg(F.collect_list(F.struct("entry.first", "rest.last")).alias("spans")))
         texts = checkpointed(stored.join(opened, ["document_no", "part"])
