@@ -35,7 +35,7 @@ from surveyspark.sources.tables import checkpointed, read_table
 
 STRING_BYTES = 200
 TRIGGER_BYTES = 16
-REACHES = (96, 16, 1)  # a reach of one compares single strings
+REACHES = (150, 16, 1)  # a reach of one compares single strings
 PACK_LEVEL = 3
 _PLACE = np.uint64((1 << 21) - 1)  # low bits that carry a position within a block
 _PHRASES = "document_no long, part long, first long, last long, core long, whole long"
