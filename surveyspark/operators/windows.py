@@ -76,8 +76,8 @@ def percentile_within(partition: Sequence[str], order: Sequence[Column]) -> Colu
 
 def over_count_histogram(df: DataFrame, count_col: str, rank_col: str | None = None,
                          total_col: str | None = None,
-                         marker: Column | None = None, marker_col: str | None = None
-                         ) -> DataFrame:
+                         marker: Column | None = None, marker_col: str | None = None,
+                         by: Sequence[str] = ()) -> DataFrame:
     """Global rank, total and marker value for aggregated rows, without a global window.
 
     Windows with no partition move every row into one task. Here the rows are
@@ -91,16 +91,19 @@ def over_count_histogram(df: DataFrame, count_col: str, rank_col: str | None = N
     * ``marker_col``: the count of the row where ``marker`` is true (e.g. a
       totals row), spread to every row.
 
-    The results are joined back on the count value.
+    The results are joined back on the count value; the histogram's bounded
+    size lets it be broadcast, so the many groups with a count of one stay
+    where they are. ``by`` names columns without NULLs and with few values,
+    each with a histogram of its own.
     """
     aggs = [F.count(F.lit(1)).cast("long").alias("_groups")]
     if marker is not None:
         aggs.append(F.max(F.when(marker, F.col(count_col))).alias("_marker"))
-    hist = df.groupBy(count_col).agg(*aggs)
-    everything = Window.partitionBy()
+    hist = df.groupBy(*by, count_col).agg(*aggs)
+    everything = Window.partitionBy(*by)
     extra = []
     if rank_col:
-        above = Window.orderBy(F.desc(count_col)).rowsBetween(Window.unboundedPreceding, -1)
+        above = everything.orderBy(F.desc(count_col)).rowsBetween(Window.unboundedPreceding, -1)
         hist = hist.withColumn(rank_col, (F.coalesce(F.sum("_groups").over(above), F.lit(0))
                                           + 1).cast("long"))
         extra.append(rank_col)
@@ -111,4 +114,4 @@ def over_count_histogram(df: DataFrame, count_col: str, rank_col: str | None = N
     if marker is not None and marker_col:
         hist = hist.withColumn(marker_col, F.max("_marker").over(everything))
         extra.append(marker_col)
-    return df.join(hist.select(count_col, *extra), count_col)
+    return df.join(F.broadcast(hist.select(*by, count_col, *extra)), [*by, count_col])

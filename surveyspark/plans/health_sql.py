@@ -357,3 +357,21 @@ ORDER BY interview_year, high_risk_rank, state_code
 """
 
 COHORT_BEHAVIOR_BY_SEX_SQL = HEALTH_FACT_CTE + COHORT_BEHAVIOR_WITHIN_TEMPLATE.format(key="sex")
+
+AGE_ADJUSTED_STATE_RISK_SQL = HEALTH_FACT_CTE + """,
+aged AS (SELECT state_code, age_group, (health_risk_segment = 'high_risk')::INT AS hr FROM known
+         WHERE age_group BETWEEN '01' AND '13' AND regexp_full_match(age_group, '[0-9]{2}')),
+weights AS (SELECT age_group, count(*)::DOUBLE / (SELECT count(*) FROM aged) AS w
+            FROM aged GROUP BY age_group),
+cells AS (SELECT state_code, age_group, avg(hr) AS share FROM aged GROUP BY ALL),
+adjusted AS (SELECT state_code, round(100 * sum(w * share) / sum(w), 2) AS adjusted_pct
+             FROM cells JOIN weights USING (age_group) GROUP BY state_code),
+crude AS (SELECT state_code, count(*) AS n, sum(hr)::BIGINT AS hr FROM aged GROUP BY state_code
+          HAVING count(*) > 100),
+both_pct AS (SELECT state_code, n AS total_respondents,
+                 ((20000 * hr + n) // (2 * n))::DOUBLE / 100 AS crude_pct, adjusted_pct
+             FROM crude JOIN adjusted USING (state_code))
+SELECT *, rank() OVER (ORDER BY crude_pct DESC) AS crude_rank,
+    rank() OVER (ORDER BY adjusted_pct DESC) AS adjusted_rank
+FROM both_pct
+"""

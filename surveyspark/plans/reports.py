@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyspark.functions.metrics import (hundredths_to_double, percent_hundredths,
-                                           rounded_percentage)
+                                           round_metric, rounded_percentage)
 from surveyspark.operators.aggregates import (count_where, group_counts, mean_of_shares,
                                               share_of_group)
 from surveyspark.operators.filters import keep_codes, suppress_small_groups
@@ -33,6 +33,9 @@ LOWEST_INCOMES = ("01", "02")
 # The highest income code, the baseline of the income gradient.
 TOP_INCOME = "11"
 
+# Age groups of respondents who gave their age.
+KNOWN_AGES = tuple(f"{k:02}" for k in range(1, 14))
+
 # A body-mass index is four ASCII digits holding BMI x 100.
 BMI_PATTERN = r"\A[0-9]{4}\z"
 
@@ -167,6 +170,28 @@ def state_health_ranking(fact: DataFrame, threshold: int = 100,
     return out.orderBy(*by, "high_risk_rank", "state_code")
 
 
+def age_adjusted_state_risk(fact: DataFrame, threshold: int = 100) -> DataFrame:
+    """High-risk percentage per state, as found and as if all states had the same ages.
+
+    The adjusted figure weights a state's share in each age group by that
+    group's share of all respondents with a known age, over the groups the
+    state has. Small states are left out after the weights are taken.
+    """
+    cells = (known_rows(fact).where(F.col("age_group").isin(*KNOWN_AGES))
+             .groupBy("state_code", "age_group").agg(F.count(F.lit(1)).alias("n"),
+                                                     count_where(_is(SEGMENT, HIGH)).alias("hr"))
+             .withColumn("weight", share_within("n", ["age_group"]).cast("double")))
+    g = cells.groupBy("state_code").agg(
+        F.sum("n").alias("total_respondents"), F.sum("hr").alias("hr"),
+        (100 * F.sum(F.col("weight") * F.col("hr") / F.col("n")) / F.sum("weight")).alias("mean"))
+    g = suppress_small_groups(g, "total_respondents", threshold).select(
+        "state_code", "total_respondents",
+        rounded_percentage("hr", "total_respondents").alias("crude_pct"),
+        round_metric("mean").alias("adjusted_pct"))
+    return g.select("*", rank_by([F.desc("crude_pct")]).alias("crude_rank"),
+                    rank_by([F.desc("adjusted_pct")]).alias("adjusted_rank"))
+
+
 def state_trend_by_interview_year(fact: DataFrame, threshold: int = 100) -> DataFrame:
     """The state ranking computed separately within each interview year."""
     return state_health_ranking(fact, threshold, by=("interview_year",))
@@ -275,6 +300,10 @@ def risk_by_income_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk_by_income(health_fact(spark, data_dir))
 
 
+def age_adjusted_state_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return age_adjusted_state_risk(health_fact(spark, data_dir))
+
+
 def risk_share_within_income_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk_share_within_income(health_fact(spark, data_dir))
 

@@ -9,13 +9,15 @@ layer before, so no layer overwrites a table it reads.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from surveyspark.operators.aggregates import stage_counts
 from surveyspark.operators.quality import Check, run_checks
 from surveyspark.plans import developer as dev
 from surveyspark.plans import health
 from surveyspark.plans.reports import state_health_ranking
-from surveyspark.sources.tables import materialize_table, materialize_view, new_run_dir
+from surveyspark.sources.tables import (checkpointed, materialize_table, materialize_view,
+                                        new_run_dir, overwrite_table)
 
 # The eleven declared checks: (model, column, check, accepted values).
 SEGMENTS = ("low_risk", "medium_risk", "high_risk", "unknown")
@@ -72,6 +74,35 @@ def run_data_tests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_data_tests(stg_h, stg_d, health.health_outcomes(stg_h), dev.survey_responses(stg_d))
 
 
+def publish_tested_responses(staged: DataFrame, target: str, quarantine: str) -> DataFrame:
+    """Replace the responses fact at ``target`` by a tested one and return it.
+
+    Staged rows without an id, and all rows of an id given more than once, go to
+    ``quarantine`` unchanged with a ``reason``. The new fact must pass every
+    declared check before it replaces the old; otherwise an error names the
+    failed checks and the old fact stays.
+    """
+    with_id = staged.where("response_id is not null")
+    repeated = with_id.groupBy("response_id").count().where("count > 1").select("response_id")
+    failing = (staged.where("response_id is null").withColumn("reason", F.lit("not_null"))
+               .unionByName(with_id.join(repeated, "response_id", "left_semi")
+                            .withColumn("reason", F.lit("unique"))))
+    overwrite_table(failing, quarantine)
+    tested = checkpointed(dev.survey_responses(
+        with_id.join(repeated, "response_id", "left_anti")))
+    checks = [c for c in DECLARED_CHECKS if c.model == "survey_responses"]
+    failed = run_checks({"survey_responses": tested}, checks).where("not passed").collect()
+    if failed:
+        raise ValueError(f"not published, failed checks: {failed}")
+    return materialize_table(tested, target)
+
+
+def publish_tested_responses_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "published")
+    staged = checkpointed(dev.stage_developer(dev.raw_developer(spark, data_dir)))
+    return publish_tested_responses(staged, f"{root}/responses", f"{root}/quarantine")
+
+
 def flagship_state_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines -> stored raw table -> staged view -> stored fact -> state ranking."""
     root = new_run_dir(spark, "flagship")

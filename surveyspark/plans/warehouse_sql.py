@@ -51,3 +51,8 @@ FROM checks
 """
 
 FLAGSHIP_STATE_RANKING_SQL = STATE_HEALTH_RANKING_SQL
+
+PUBLISH_TESTED_RESPONSES_SQL = DEVELOPER_FACT_CTE + """
+SELECT * FROM dev_fact
+WHERE response_id IN (SELECT response_id FROM dev_fact GROUP BY response_id HAVING count(*) = 1)
+"""
