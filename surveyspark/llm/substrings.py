@@ -35,7 +35,7 @@ from surveyspark.sources.tables import checkpointed, read_table
 
 STRING_BYTES = 200
 TRIGGER_BYTES = 16
-REACHES = (150, 16, 1)  # a reach of one compares single strings
+REACHES = (96, 16, 1)  # a reach of one compares single strings
 PACK_LEVEL = 3
 _PLACE = np.uint64((1 << 21) - 1)  # low bits that carry a position within a block
 _PHRASES = "document_no long, part long, first long, last long, core long, whole long"
@@ -164,7 +164,8 @@ def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
         again = checkpointed(found.join(shared, "core"))
         dictionary = checkpointed(again.groupBy("core", "whole").agg(
             F.count("*").alias("uses"), F.min(place).alias("entry"),
-            F.min_by(F.struct("part", "last"), place).alias("rest")))
+            F.min_by(F.struct("part", "last"), place).alias("rest"))
+            .select("core", "whole", "uses", "entry.*", "rest.*"))
         repeated = _keys(dictionary.where("uses > 1"), "core", "whole")
         spans.append(again.join(repeated, ["core", "whole"])
                      .select("document_no", "first", "last"))
@@ -173,8 +174,8 @@ def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
 
         # One occurrence of each distinct phrase at an edge stands for all of them.
         edges = _keys(dictionary.groupBy("core").count().where("count > 1"), "core")
-        opened = (dictionary.join(edges, "core").groupBy("entry.document_no", "rest.part")
-                  .agg(F.collect_list(F.struct("entry.first", "rest.last")).alias("spans")))
+        opened = (dictionary.join(edges, "core").groupBy("document_no", "part")
+                  .agg(F.collect_list(F.struct("first", "last")).alias("spans")))
         texts = checkpointed(stored.join(opened, ["document_no", "part"])
                              .select("document_no", "part", "text", "spans")
                              .mapInArrow(partial(_open_batches, length=length, read=read),
