@@ -6,6 +6,10 @@ subword vocabulary. Piece weights come from how that vocabulary splits the
 distinct training words, and a forward recursion in log space adds up the
 segmentations. Each distinct word is scored once for the whole corpus.
 
+Documents of one language share words and spellings, so each of the largest
+groups of training documents has weights of its own beside those of the whole
+corpus. A text's probability sums over these models; its own group isn't used.
+
 Documents look up the most frequent words in a table of bounded size; the
 remaining words, none of which is common, are joined.
 """
@@ -14,7 +18,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
@@ -25,11 +29,13 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from surveyspark.llm.lattice import PieceLattice
 from surveyspark.sources.tables import checkpointed, read_table
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
 WORD_START = "▁"  # marks a piece that begins a word
 FREQUENT_WORDS = 200_000  # size of the table that every task holds
+GROUP_MODELS = 6  # so many groups of documents have a model beside the common one
 _FLUSH_WORDS = 500_000
 
 
@@ -44,120 +50,106 @@ def _tokens(text: str | None) -> list[bytes]:
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: dict[bool, Counter] = {True: Counter(), False: Counter()}
+    """Uses of each word by model number of its documents, below zero if held out."""
+    counts: dict[int, Counter] = defaultdict(Counter)
 
     def flush() -> Iterator[pa.RecordBatch]:
-        for trained, words in counts.items():
+        for model, words in counts.items():
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(words), pa.binary()), pa.array(list(words.values()), pa.int64()),
-                 pa.array([trained] * len(words), pa.bool_())], names=["word", "uses", "trained"])
-            words.clear()
+                 pa.array([model] * len(words), pa.int32())], names=["word", "uses", "model"])
+        counts.clear()
 
     for batch in batches:
-        for text, held_out in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            counts[not held_out].update(_tokens(text))
-            if len(counts[True]) + len(counts[False]) > _FLUSH_WORDS:
+        for text, model in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            counts[model].update(_tokens(text))
+            if sum(map(len, counts.values())) > _FLUSH_WORDS:
                 yield from flush()
     yield from flush()
 
 
-def _piece_batches(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
+def _by_model(column: pa.ListArray) -> np.ndarray:
+    """Counts of each word in the training texts of each model."""
+    return column.flatten().to_numpy().reshape(len(column), -1)
+
+
+def _piece_batches(batches: Iterator[pa.RecordBatch], vocabulary: bytes
+                   ) -> Iterator[pa.RecordBatch]:
     """How often each piece occurs in the distinct words, as the vocabulary splits them."""
-    vocabulary = _vocabulary(model)
-    totals = np.zeros(vocabulary.get_piece_size(), dtype=np.int64)
+    splitter = _vocabulary(vocabulary)
+    size = splitter.get_piece_size()
+    totals: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(size, dtype=np.int64))
     for batch in batches:
         words = [w.decode("utf-8", "replace") for w in batch.column(0).to_pylist()]
-        ids = [i for split in vocabulary.encode(words, num_threads=1) for i in split]
-        totals += np.bincount(np.array(ids, dtype=np.int64), minlength=len(totals))
-    used = np.flatnonzero(totals)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])],
-                                     names=["piece", "uses"])
-
-
-class PieceLattice:
-    """Natural-log piece weights; :meth:`log_probability` sums all segmentations of a word."""
-
-    def __init__(self, weights: dict[str, float], byte_weights: list[float]):
-        # Every prefix of a piece is a key, so a search stops where no piece goes on.
-        self.steps: dict[str, float] = {piece[:k]: -math.inf for piece in weights
-                                        for k in range(1, len(piece))}
-        self.steps.update(weights)
-        self.byte_weights = byte_weights
-
-    @classmethod
-    def from_uses(cls, model: bytes, uses: dict[int, int]) -> PieceLattice:
-        """Weights from use counts; half a use is added to every piece."""
-        vocabulary, weights, of_bytes = _vocabulary(model), {}, [0.0] * 256
-        ids = [i for i in range(vocabulary.get_piece_size())
-               if not (vocabulary.is_control(i) or vocabulary.is_unknown(i))]
-        total = sum(uses.get(i, 0) + 0.5 for i in ids)
-        for i in ids:
-            weight, piece = math.log((uses.get(i, 0) + 0.5) / total), vocabulary.id_to_piece(i)
-            if vocabulary.is_byte(i):
-                of_bytes[int(piece[3:5], 16)] = weight
-            elif WORD_START not in piece[1:]:
-                weights[piece] = weight
-        return cls(weights, of_bytes)
-
-    def log_probability(self, word: str) -> float:
-        text = WORD_START + word
-        size, step = len(text), self.steps.get
-        arriving: list[list[float]] = [[] for _ in range(size + 1)]
-        here = 0.0
-        for start in range(size):
-            if start:
-                paths = arriving[start]
-                top = max(paths)
-                here = (top if len(paths) == 1
-                        else top + math.log(sum([math.exp(p - top) for p in paths])))
-            # Any character can be spelt by its bytes.
-            spelt = sum(self.byte_weights[b] for b in text[start].encode("utf-8", "surrogatepass"))
-            arriving[start + 1].append(here + spelt)
-            for end in range(start + 1, size + 1):
-                weight = step(text[start:end])
-                if weight is None:
-                    break
-                if weight > -math.inf:
-                    arriving[end].append(here + weight)
-            arriving[start] = []
-        top = max(arriving[size])
-        return top + math.log(sum(math.exp(p - top) for p in arriving[size]))
-
-
-def _word_batches(batches: Iterator[pa.RecordBatch], lattice: tuple, corpus: dict
-                  ) -> Iterator[pa.RecordBatch]:
-    """Log10 probabilities of each word: smoothed counts alone, and the whole model."""
-    pieces = PieceLattice.from_uses(*lattice)
-    tokens, backoff = corpus["tokens"], math.log(corpus["backoff"])
+        splits = splitter.encode(words, num_threads=1)
+        ids = np.array([i for split in splits for i in split], dtype=np.int64)
+        known = np.repeat(_by_model(batch.column(1)) > 0, [len(s) for s in splits], axis=0)
+        for model in range(known.shape[1]):
+            totals[model] += np.bincount(ids[known[:, model]], minlength=size)
+    for model, uses in totals.items():
+        used = np.flatnonzero(uses)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([model] * len(used), pa.int32()), pa.array(used), pa.array(uses[used])],
+            names=["model", "piece", "uses"])
+
+
+def weighted_pieces(vocabulary: bytes, uses: np.ndarray) -> PieceLattice:
+    """Weights from use counts (pieces x models); half a use is added to every piece."""
+    splitter = _vocabulary(vocabulary)
+    ids = [i for i in range(splitter.get_piece_size())
+           if not (splitter.is_control(i) or splitter.is_unknown(i))]
+    weights = np.log((uses[ids] + 0.5) / (uses[ids] + 0.5).sum(axis=0))
+    # Any character can be spelt by its bytes.
+    pieces = [bytes([int(splitter.id_to_piece(i)[3:5], 16)]) if splitter.is_byte(i)
+              else splitter.id_to_piece(i).encode() for i in ids]
+    within = [WORD_START not in splitter.id_to_piece(i)[1:] for i in ids]
+    return PieceLattice([p for p, w in zip(pieces, within) if w], weights[within])
+
+
+def _word_batches(batches: Iterator[pa.RecordBatch], vocabulary: bytes, piece_uses: np.ndarray,
+                  corpus: dict) -> Iterator[pa.RecordBatch]:
+    """Log10 probabilities of each word: smoothed counts alone, and each model."""
+    pieces, start = weighted_pieces(vocabulary, piece_uses), WORD_START.encode()
+    tokens = corpus["tokens"]
     for batch in batches:
-        counts = batch.column("trained").to_numpy()
-        base = np.log10((counts + 0.5) / (tokens + 0.5 * (corpus["distinct"] + 1)))
-        split = np.array([pieces.log_probability(w.decode("utf-8", "replace"))
-                          for w in batch.column("word").to_pylist()], dtype=np.float64)
+        if not batch.num_rows:
+            continue
+        counts = _by_model(batch.column("trained"))
+        base = np.log10((counts[:, 0] + 0.5) / (tokens[0] + 0.5 * (corpus["distinct"] + 1)))
+        split = pieces.log_probabilities([start + w for w in batch.column("word").to_pylist()])
         whole = np.maximum(counts - corpus["discount"], 0) / (tokens + 1)
         with np.errstate(divide="ignore"):
-            score = np.logaddexp(np.log(whole), backoff + split) / math.log(10)
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(base), pa.array(score)],
-                                         names=["word", "uses", "trained", "base", "score"])
+            scores = np.logaddexp(np.log(whole), np.log(corpus["backoff"]) + split) / math.log(10)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("word"), batch.column("uses"), pa.array(counts[:, 0]), pa.array(base),
+             *[pa.array(s) for s in scores.T]],
+            names=["word", "uses", "trained", "base", *_scores(len(tokens))])
+
+
+def _scores(models: int) -> list[str]:
+    return [f"score_{k}" for k in range(models)]
 
 
-def _score_batches(batches: Iterator[pa.RecordBatch], table: tuple) -> Iterator[pa.RecordBatch]:
-    """A row of sums over frequent words for each document, and a row for each other word."""
-    words, *columns = table
+def _score_batches(batches: Iterator[pa.RecordBatch], words: list[bytes], values: np.ndarray
+                   ) -> Iterator[pa.RecordBatch]:
+    """A row of sums over frequent words for each document, and a row for each other word.
+
+    ``values`` has for each frequent word whether it is known, its base and its scores.
+    """
     place = {word: i for i, word in enumerate(words)}
-    known, base, score = (np.append(c, 0) for c in columns)
+    values = np.vstack([values, np.zeros(values.shape[1])])
     number = TaskContext.get().partitionId() << 33
     for batch in batches:
         size = batch.num_rows
         numbers = np.arange(number, number + size)
-        sums = np.zeros((4, size))
+        sizes, sums = np.zeros(size, dtype=np.int64), np.zeros((size, values.shape[1]))
         rest_words: list[bytes] = []
         rest_uses: list[int] = []
         rest_of: list[int] = []
         for row, text in enumerate(batch.column(2).to_pylist()):
             tokens = _tokens(text)
             at = np.array([place.get(t, -1) for t in tokens], dtype=np.int64)
-            sums[:, row] = len(tokens), known[at].sum(), base[at].sum(), score[at].sum()
+            sizes[row], sums[row] = len(tokens), values[at].sum(axis=0)
             others = Counter([tokens[i] for i in np.flatnonzero(at < 0).tolist()])
             rest_words += others
             rest_uses += others.values()
@@ -173,44 +165,70 @@ def _score_batches(batches: Iterator[pa.RecordBatch], table: tuple) -> Iterator[
             [pa.array(np.concatenate([numbers, np.array(rest_of, dtype=np.int64)])),
              pa.array(keys + rest_words, pa.binary()),
              pa.concat_arrays([pa.nulls(size, pa.int64()), pa.array(rest_uses, pa.int64())]),
-             padded(batch.column(0)), padded(batch.column(1)),
-             *[padded(pa.array(s.astype(np.int64))) for s in sums[:2]],
-             *[padded(pa.array(s)) for s in sums[2:]]],
+             padded(batch.column(0)), padded(batch.column(1)), padded(pa.array(sizes)),
+             padded(pa.array(sums[:, 0].astype(np.int64))),
+             *[padded(pa.array(s)) for s in sums[:, 1:].T]],
             names=["document_no", "word", "uses", "doc_id", "held_out", "n_tokens", "n_known",
-                   "base_sum", "score_sum"])
+                   "base_sum", *[f"{s}_sum" for s in _scores(values.shape[1] - 2)]])
         number += size
 
 
-def word_model(docs: DataFrame, held_out: Column, model: bytes) -> tuple[DataFrame, dict]:
+def _model_numbers(docs: DataFrame, held_out: Column, group: Column, most: int
+                   ) -> tuple[Column, int]:
+    """Number of each document's group, 0 if it has no model, -1 if held out; and the models."""
+    group = group.cast("string")
+    largest = [r.name for r in docs.where(~held_out & group.isNotNull())
+               .groupBy(group.alias("name")).count().orderBy(F.desc("count"), "name")
+               .limit(most).collect()]
+    place = (F.coalesce(F.array_position(F.array(*map(F.lit, largest)), group), F.lit(0))
+             if largest else F.lit(0))
+    return F.when(held_out, -1).otherwise(place).cast("int"), len(largest) + 1
+
+
+def word_model(docs: DataFrame, held_out: Column, group: Column, vocabulary: bytes
+               ) -> tuple[DataFrame, dict]:
     """Learn from the documents not held out.
 
     Returns every distinct word of the corpus with its log10 probabilities,
-    ``(word, uses, trained, base, score)``, and the corpus totals.
+    ``(word, uses, trained, base, score_0, ...)``, and the corpus totals. Model
+    0 learns from all training documents, each other from one group.
     """
-    rows = docs.select("text", held_out.alias("held_out"))
+    number, models = _model_numbers(docs, held_out, group, GROUP_MODELS)
+    rows = docs.select("text", number.alias("model"))
+
+    def of_model(k: int) -> Column:
+        return F.col("model") == k if k else F.col("model") >= 0
+
+    def per_model(value) -> Column:
+        return F.array(*[value(k) for k in range(models)])
+
     counts = checkpointed(
-        rows.mapInArrow(_count_batches, "word binary, uses long, trained boolean").groupBy("word")
+        rows.mapInArrow(_count_batches, "word binary, uses long, model int").groupBy("word")
         .agg(F.sum("uses").alias("uses"),
-             F.sum(F.when(F.col("trained"), F.col("uses")).otherwise(0)).alias("trained")))
-    found = counts.where("trained > 0").agg(
-        F.count("*").alias("words"), F.coalesce(F.sum("trained"), F.lit(0)).alias("tokens"),
-        F.count_if(F.col("trained") == 1).alias("once"),
-        F.count_if(F.col("trained") == 2).alias("twice")).first()
-    ends = rows.where(~F.col("held_out")).count()
-    tokens = found.tokens + ends
+             per_model(lambda k: F.sum(F.when(of_model(k), F.col("uses")).otherwise(0)))
+             .alias("trained")))
+    found = counts.agg(
+        per_model(lambda k: F.count_if(F.col("trained")[k] > 0)).alias("words"),
+        per_model(lambda k: F.coalesce(F.sum(F.col("trained")[k]), F.lit(0))).alias("tokens"),
+        per_model(lambda k: F.count_if(F.col("trained")[k] == 1)).alias("once"),
+        per_model(lambda k: F.count_if(F.col("trained")[k] == 2)).alias("twice")).first()
+    words, tokens, once, twice = (np.array(c, dtype=np.float64) for c in found)
+    ends = np.array(rows.agg(per_model(lambda k: F.count_if(of_model(k)))).first()[0])
+    tokens += ends
     # Absolute discounting: what seen words give up goes to the piece sequences.
-    discount = (found.once + 0.5) / (found.once + 2 * found.twice + 1)
-    corpus = {"tokens": tokens, "distinct": found.words + (ends > 0), "ends": ends,
-              "discount": discount,
-              "backoff": (discount * found.words + 0.5) / (tokens + 1)}
-    uses = (counts.where("trained > 0").select("word")
-            .mapInArrow(partial(_piece_batches, model=model), "piece long, uses long")
-            .groupBy("piece").agg(F.sum("uses").alias("uses")).collect())
-    lattice = (model, {r.piece: r.uses for r in uses})
-    words = checkpointed(counts.mapInArrow(
-        partial(_word_batches, lattice=lattice, corpus=corpus),
-        "word binary, uses long, trained long, base double, score double"))
-    return words, corpus
+    discount = (once + 0.5) / (once + 2 * twice + 1)
+    corpus = {"tokens": tokens, "distinct": int(words[0]) + int(ends[0] > 0), "ends": ends,
+              "discount": discount, "backoff": (discount * words + 0.5) / (tokens + 1)}
+    uses = np.zeros((_vocabulary(vocabulary).get_piece_size(), models))
+    for row in (counts.where(F.col("trained")[0] > 0).select("word", "trained")
+                .mapInArrow(partial(_piece_batches, vocabulary=vocabulary),
+                            "model int, piece long, uses long")
+                .groupBy("model", "piece").agg(F.sum("uses").alias("uses")).collect()):
+        uses[row.piece, row.model] = row.uses
+    scores = "".join(f", {s} double" for s in _scores(models))
+    return checkpointed(counts.mapInArrow(
+        partial(_word_batches, vocabulary=vocabulary, piece_uses=uses, corpus=corpus),
+        f"word binary, uses long, trained long, base double{scores}")), corpus
 
 
 def _frequent_from(words: DataFrame, most: int) -> int:
@@ -226,8 +244,9 @@ def _frequent_from(words: DataFrame, most: int) -> int:
     return least
 
 
-def score_documents(docs: DataFrame, held_out: Column, model: bytes,
-                    frequent_words: int = FREQUENT_WORDS) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, vocabulary: bytes,
+                    group: Column | None = None, frequent_words: int = FREQUENT_WORDS
+                    ) -> DataFrame:
     """Log10 probability of each whole text under the lattice model.
 
     Returns one row per row of ``docs``: ``(doc_id, held_out, n_tokens,
@@ -235,36 +254,50 @@ def score_documents(docs: DataFrame, held_out: Column, model: bytes,
     and one end of text; ``n_known`` counts those that training text has, and
     ``base_score`` uses smoothed word counts alone. Null and empty texts have
     the end token only. Without training documents all words are scored by
-    equally likely pieces.
+    equally likely pieces. ``group`` (a language, say) tells which training
+    documents share a model; documents without one, and those of groups
+    smaller than the largest ``GROUP_MODELS``, count in the common model alone.
     """
     held_out = F.coalesce(held_out, F.lit(False))
-    words, corpus = word_model(docs, held_out, model)
+    group = F.lit(None) if group is None else group
+    words, corpus = word_model(docs, held_out, group, vocabulary)
+    scores = _scores(len(corpus["ends"]))
     least = _frequent_from(words, frequent_words)
     frequent = words.where(F.col("uses") >= least).toPandas()
-    table = (frequent["word"].map(bytes).tolist(), (frequent["trained"] > 0).to_numpy(),
-             frequent["base"].to_numpy(), frequent["score"].to_numpy())
+    known = (frequent["trained"] > 0).to_numpy(dtype=np.float64)
+    table = np.column_stack([known, frequent[["base", *scores]].to_numpy(dtype=np.float64)])
     id_type = docs.schema["doc_id"].dataType.simpleString()
+    sums = "".join(f", {s}_sum double" for s in scores)
     scored = docs.select("doc_id", held_out.alias("held_out"), "text").mapInArrow(
-        partial(_score_batches, table=table),
+        partial(_score_batches, words=frequent["word"].map(bytes).tolist(), values=table),
         f"document_no long, word binary, uses long, doc_id {id_type}, held_out boolean, "
-        "n_tokens long, n_known long, base_sum double, score_sum double")
-    others = words.where(F.col("uses") < least).select("word", "trained", "base", "score")
+        f"n_tokens long, n_known long, base_sum double{sums}")
+    others = words.where(F.col("uses") < least).select("word", "trained", "base", *scores)
     joined = scored.join(others, "word", "left")
-    end_base = math.log10((corpus["ends"] + 0.5)
-                          / (corpus["tokens"] + 0.5 * (corpus["distinct"] + 1)))
-    end_score = math.log10((corpus["ends"] + 0.5) / (corpus["tokens"] + 1))
+    tokens, ends = corpus["tokens"], corpus["ends"]
+    end_base = math.log10((ends[0] + 0.5) / (tokens[0] + 0.5 * (corpus["distinct"] + 1)))
+    end_scores = np.log10((ends + 0.5) / (tokens + 1)).tolist()
 
     def total(own: str, each: Column, end: float) -> Column:
         return F.sum(F.coalesce(own, F.col("uses") * each)) + F.lit(end)
 
+    # The common model has half the weight, the others share the rest by their documents.
+    shares = np.maximum(ends, [1] + [0] * (len(ends) - 1)) / max(1, ends.sum())
+    by_model = F.array(*[total(f"{s}_sum", F.col(s), end + math.log10(share))
+                         for s, end, share in zip(scores, end_scores, shares.tolist())])
+    top = F.array_max("by_model")
+    spread = F.aggregate(F.transform("by_model", lambda s: F.pow(F.lit(10.0), s - top)),
+                         F.lit(0.0), lambda a, b: a + b)
     return joined.groupBy("document_no").agg(
         F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"),
         (F.max("n_tokens") + 1).alias("n_tokens"),
-        total("n_known", (F.col("trained") > 0).cast("long"), int(corpus["ends"] > 0))
+        total("n_known", (F.col("trained") > 0).cast("long"), int(ends[0] > 0))
         .cast("long").alias("n_known"),
-        F.lit(corpus["tokens"]).cast("long").alias("train_tokens"),
+        F.lit(int(tokens[0])).cast("long").alias("train_tokens"),
         total("base_sum", F.col("base"), end_base).alias("base_score"),
-        total("score_sum", F.col("score"), end_score).alias("score")).drop("document_no")
+        by_model.alias("by_model")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score",
+        (top + F.log10(spread)).alias("score"))
 
 
 def read_vocabulary(folder: str | None = None) -> bytes:
@@ -277,4 +310,4 @@ def score_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all ``documents``, holding out a fifth of them by a checksum of the id."""
     fifth = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
     return score_documents(read_table(spark, data_dir, "documents"), fifth == 1,
-                           read_vocabulary())
+                           read_vocabulary(), F.col("lang"))
