@@ -8,6 +8,9 @@ characters per distinct record rather than the record itself.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,11 +27,23 @@ def record_fingerprint(columns: list[str]):
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
 
 
+def _first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop records that the same partition has had, so few copies of one record are shuffled."""
+    seen: set[str] = set()
+    for batch in batches:
+        fresh = []
+        for key in batch.column(FINGERPRINT).to_pylist():
+            fresh.append(key not in seen)
+            seen.add(key)
+        yield batch.filter(pa.array(fresh, pa.bool_()))
+
+
 def distinct_clean_records(rows: DataFrame) -> DataFrame:
     """Cleaned, sanitised records, each distinct record emitted once per stream."""
     clean = sanitize_columns(clean_developer_rows(rows))
     keyed = clean.withColumn(FINGERPRINT, record_fingerprint(clean.columns))
-    return keyed.dropDuplicates([FINGERPRINT]).drop(FINGERPRINT)
+    once = keyed.mapInArrow(_first_of_each, keyed.schema)
+    return once.dropDuplicates([FINGERPRINT]).drop(FINGERPRINT)
 
 
 def start_developer_dedupe(rows: DataFrame, table_dir: str, checkpoint: str) -> StreamingQuery:
