@@ -77,11 +77,11 @@ def phrases(raw: np.ndarray, bounds: np.ndarray, length: int, reach: int) -> Ite
                         whole.view(np.int64)])
 
 
-def _phrase_batches(batches: Iterator[pa.RecordBatch], length: int, reach: int
-                    ) -> Iterator[pa.RecordBatch]:
-    """Phrases of texts ``(document_no, part, text)`` that begin at byte ``part``."""
+def _phrase_batches(batches: Iterator[pa.RecordBatch], length: int, reach: int,
+                    read: Callable[[bytes], bytes]) -> Iterator[pa.RecordBatch]:
+    """Phrases of stored texts ``(document_no, part, text)`` that begin at byte ``part``."""
     for batch in batches:
-        texts = batch.column(2).cast(pa.large_binary()).fill_null(b"")
+        texts = pa.array([read(t) for t in batch.column(2).to_pylist()], pa.large_binary())
         _, bounds, data = texts.buffers()
         bounds = np.frombuffer(bounds or bytes(8), np.int64)[texts.offset:][:len(texts) + 1]
         raw = np.frombuffer(data or b"", np.uint8)[bounds[0]:bounds[-1]]
@@ -151,15 +151,16 @@ def _keys(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.select(*[F.col(c).bitwiseXOR(F.lit(0)).alias(c) for c in columns])
 
 
-def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
+def repeated_starts(packed: DataFrame, length: int) -> DataFrame:
     """Spans ``(document_no, first, last)`` of starts of strings that occur again."""
-    texts = docs.select("document_no", F.lit(0).cast("long").alias("part"), "text")
-    stored, read = _packed(docs).select("document_no", F.lit(0).cast("long").alias("part"),
-                                        F.col("packed").alias("text")), zstandard.decompress
+    stored, read = packed.select("document_no", F.lit(0).cast("long").alias("part"),
+                                 F.col("packed").alias("text")), zstandard.decompress
+    keys = ["document_no"]  # of a stored text
     place = F.struct("document_no", "first")
     spans: list[DataFrame] = []
     for reach in REACHES:
-        found = texts.mapInArrow(partial(_phrase_batches, length=length, reach=reach), _PHRASES)
+        found = stored.mapInArrow(partial(_phrase_batches, length=length, reach=reach, read=read),
+                                  _PHRASES)
         shared = _keys(found.groupBy("core").count().where("count > 1"), "core")
         again = checkpointed(found.join(shared, "core"))
         dictionary = checkpointed(again.groupBy("core", "whole").agg(
@@ -174,13 +175,13 @@ def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
 
         # One occurrence of each distinct phrase at an edge stands for all of them.
         edges = _keys(dictionary.groupBy("core").count().where("count > 1"), "core")
-        opened = (dictionary.join(edges, "core").groupBy("document_no", "part")
+        opened = (dictionary.join(edges, "core").groupBy(*keys)
                   .agg(F.collect_list(F.struct("first", "last")).alias("spans")))
-        texts = checkpointed(stored.join(opened, ["document_no", "part"])
-                             .select("document_no", "part", "text", "spans")
-                             .mapInArrow(partial(_open_batches, length=length, read=read),
-                                         "document_no long, part long, text binary"))
-        stored, read = texts, bytes
+        stored = checkpointed(stored.join(opened, keys)
+                              .select("document_no", "part", "text", "spans")
+                              .mapInArrow(partial(_open_batches, length=length, read=read),
+                                          "document_no long, part long, text binary"))
+        read, keys = bytes, ["document_no", "part"]
     return reduce(DataFrame.unionByName, spans)
 
 
@@ -197,13 +198,15 @@ def remove_repeated_strings(docs: DataFrame, length: int = STRING_BYTES) -> Data
     remaining bytes. Strings do not cross documents, overlapping occurrences
     count, and all are judged on the input, so no copy survives. Null texts
     count as empty, and repeated rows are documents of their own. ``docs`` is
-    read several times and must be a stored table, whose rows keep their place.
+    read once: row numbers depend on how a scan is split, so the numbered texts
+    are stored, and every pass reads that copy.
     """
     rows = docs.select(F.monotonically_increasing_id().alias("document_no"), "doc_id", "text")
-    spans = (repeated_starts(rows, length).groupBy("document_no")
+    packed = checkpointed(_packed(rows))
+    spans = (repeated_starts(packed, length).groupBy("document_no")
              .agg(F.collect_list(F.struct("first", "last")).alias("spans")))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return (_packed(rows).join(spans, "document_no", "left").select("doc_id", "packed", "spans")
+    return (packed.join(spans, "document_no", "left").select("doc_id", "packed", "spans")
             .mapInArrow(partial(_cut_batches, length=length),
                         f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, "
                         "kept binary"))
