@@ -6,9 +6,9 @@ subword vocabulary. Piece weights come from how that vocabulary splits the
 distinct training words, and a forward recursion in log space adds up the
 segmentations. Each distinct word is scored once for the whole corpus.
 
-Documents of one language share words and spellings, so each of the largest
-groups of training documents has weights of its own beside those of the whole
-corpus. A text's probability sums over these models; its own group isn't used.
+Documents of one language share words and spellings, so each group of training
+documents has weights of its own beside those of the whole corpus. A text's
+probability sums over these models; its own group isn't used.
 
 Documents look up the most frequent words in a table of bounded size; the
 remaining words, none of which is common, are joined.
@@ -34,8 +34,8 @@ from surveyspark.sources.tables import checkpointed, read_table
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
 WORD_START = "▁"  # marks a piece that begins a word
-FREQUENT_WORDS = 200_000  # size of the table that every task holds
-GROUP_MODELS = 6  # so many groups of documents have a model beside the common one
+FREQUENT_WORDS = 200_000  # most words in the table that every task holds
+TABLE_VALUES = 2_000_000  # most numbers in it; more models leave room for fewer words
 _FLUSH_WORDS = 500_000
 
 
@@ -173,16 +173,14 @@ def _score_batches(batches: Iterator[pa.RecordBatch], words: list[bytes], values
         number += size
 
 
-def _model_numbers(docs: DataFrame, held_out: Column, group: Column, most: int
-                   ) -> tuple[Column, int]:
-    """Number of each document's group, 0 if it has no model, -1 if held out; and the models."""
+def _model_numbers(docs: DataFrame, held_out: Column, group: Column) -> tuple[Column, int]:
+    """Number of each document's group, 0 if it has none, -1 if held out; and the models."""
     group = group.cast("string")
-    largest = [r.name for r in docs.where(~held_out & group.isNotNull())
-               .groupBy(group.alias("name")).count().orderBy(F.desc("count"), "name")
-               .limit(most).collect()]
-    place = (F.coalesce(F.array_position(F.array(*map(F.lit, largest)), group), F.lit(0))
-             if largest else F.lit(0))
-    return F.when(held_out, -1).otherwise(place).cast("int"), len(largest) + 1
+    names = [r.name for r in docs.where(~held_out & group.isNotNull())
+             .groupBy(group.alias("name")).count().orderBy(F.desc("count"), "name").collect()]
+    place = (F.coalesce(F.array_position(F.array(*map(F.lit, names)), group), F.lit(0))
+             if names else F.lit(0))
+    return F.when(held_out, -1).otherwise(place).cast("int"), len(names) + 1
 
 
 def word_model(docs: DataFrame, held_out: Column, group: Column, vocabulary: bytes
@@ -193,7 +191,7 @@ def word_model(docs: DataFrame, held_out: Column, group: Column, vocabulary: byt
     ``(word, uses, trained, base, score_0, ...)``, and the corpus totals. Model
     0 learns from all training documents, each other from one group.
     """
-    number, models = _model_numbers(docs, held_out, group, GROUP_MODELS)
+    number, models = _model_numbers(docs, held_out, group)
     rows = docs.select("text", number.alias("model"))
 
     def of_model(k: int) -> Column:
@@ -255,14 +253,14 @@ def score_documents(docs: DataFrame, held_out: Column, vocabulary: bytes,
     ``base_score`` uses smoothed word counts alone. Null and empty texts have
     the end token only. Without training documents all words are scored by
     equally likely pieces. ``group`` (a language, say) tells which training
-    documents share a model; documents without one, and those of groups
-    smaller than the largest ``GROUP_MODELS``, count in the common model alone.
+    documents share a model; documents without one count in the common model
+    alone. Every group has its model, so work grows with the number of groups.
     """
     held_out = F.coalesce(held_out, F.lit(False))
     group = F.lit(None) if group is None else group
     words, corpus = word_model(docs, held_out, group, vocabulary)
     scores = _scores(len(corpus["ends"]))
-    least = _frequent_from(words, frequent_words)
+    least = _frequent_from(words, min(frequent_words, TABLE_VALUES // (len(scores) + 2)))
     frequent = words.where(F.col("uses") >= least).toPandas()
     known = (frequent["trained"] > 0).to_numpy(dtype=np.float64)
     table = np.column_stack([known, frequent[["base", *scores]].to_numpy(dtype=np.float64)])
