@@ -1,6 +1,7 @@
 """Remove passages of three lines or more that already occurred in the corpus.
 
-Every three consecutive lines form a window. Windows are hashed, repeated
+Every three consecutive lines form a window, and so does the whole of a shorter
+text, whose copies would stay otherwise. Windows are hashed, repeated
 hashes are found over the whole corpus, and all but the first occurrence mark
 their lines. Overlapping marks merge, so a long repeated passage goes as one.
 Everything is built-in DataFrame functions.
@@ -22,9 +23,9 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFr
     The first occurrence is the one with the smallest ``doc_id``, then the
     smallest line number; within a document later repeats go as well. Adds
     ``removed_lines`` (replacing a column of that name); all other columns are
-    kept as they are. A null text stays null, texts shorter than a window stay
-    whole, a text whose every line repeats becomes empty, and rows equal in
-    both id and text keep and lose the same lines.
+    kept as they are. A null text stays null, a text shorter than a window
+    goes only as a copy of another whole text, a text whose every line repeats
+    becomes empty, and rows equal in both id and text keep and lose the same lines.
     """
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "removed_lines")]
     rows = docs.select(
@@ -36,7 +37,9 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFr
                for k in range(window)]
     exploded = rows.select("document", F.posexplode(F.arrays_zip(*shifted)).alias("at", "part"))
     parts = [F.col(f"part.l{k}") for k in range(window)]
-    windows = exploded.where(parts[-1].isNotNull()).select(
+    # An empty text has nothing to cut.
+    short = (F.col("at") == 0) & (F.concat_ws("\n", *parts) != "")
+    windows = exploded.where(parts[-1].isNotNull() | short).select(
         F.struct("document", "at").alias("place"),
         F.xxhash64(*parts).alias("hash_a"), F.xxhash64(F.lit(window), *parts).alias("hash_b"))
     repeated = (windows.groupBy("hash_a", "hash_b")
