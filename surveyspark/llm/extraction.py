@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import partial
 
@@ -38,6 +38,21 @@ INLINE_TAGS = frozenset((
     "a abbr acronym b bdi bdo big cite code data dfn em font i ins kbd mark q s samp small span "
     "strike strong sub sup time tt u var wbr").split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+# Many end tags may be left out. These start tags end an open paragraph.
+PARAGRAPH_ENDS = frozenset((
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption "
+    "figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search "
+    "section summary table ul").split())
+_CELLS = ("table", "td", "th", "caption", "button", "object", "template")
+_ROWS = ("thead", "tbody", "tfoot", "tr")
+# These end open elements of the first kind, unless one of the second is open within them.
+IMPLIED_ENDS = {
+    "li": (("li",), ("ul", "ol", "menu", "dir")),
+    "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)),
+    "td": (("td", "th"), ("tr", "table")), "th": (("td", "th"), ("tr", "table")),
+    "tr": (("tr",), ("table",)), **{tag: (_ROWS, ("table",)) for tag in _ROWS[:3]},
+    "option": (("option",), ("select",)), "optgroup": (("option", "optgroup"), ("select",))}
+CONTENT_TAGS = ("html", "body", *ARTICLE_TAGS)  # never boilerplate, nor is what holds them
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -68,6 +83,60 @@ def read_markup(page: str) -> Iterator[tuple[str, str, str, str]]:
     yield page[at:], "", "", ""
 
 
+def element_ends(markup: list[tuple[str, str, str, str]]) -> tuple[dict[int, int], set[int]]:
+    """``{place of a start tag: place of the tag that ends its element}``, and content's places.
+
+    An element ends at its end tag, at that of an element around it, or at a
+    start tag that implies its end. The second result has the start tags of
+    ``CONTENT_TAGS`` and of all elements that hold one; an article within an
+    article, such as a comment, doesn't count.
+    """
+    ends: dict[int, int] = {}
+    content: set[int] = set()
+    opened: list[int] = []
+    depths: dict[str, list[int]] = defaultdict(list)  # of open elements by tag, "" for blocks
+
+    def last(*tags: str) -> int:
+        return max((depths[t][-1] for t in tags if depths[t]), default=-1)
+
+    def end_from(depth: int, at: int) -> None:
+        while len(opened) > depth:
+            start = opened.pop()
+            ends[start] = at
+            tag = markup[start][1]
+            depths[tag].pop()
+            if tag not in INLINE_TAGS:
+                depths[""].pop()
+
+    for at, (_, tag, close, _) in enumerate(markup):
+        if not tag:
+            continue
+        if close:
+            # The end tag of an inline element doesn't end blocks within it.
+            if last(tag) > (last("") if tag in INLINE_TAGS else -1):
+                end_from(last(tag), at)
+            continue
+        if tag in PARAGRAPH_ENDS and last("p") > last(*_CELLS):
+            end_from(last("p"), at)
+        if tag in IMPLIED_ENDS:
+            ended, around = IMPLIED_ENDS[tag]
+            while last(*ended) > last(*around):
+                end_from(last(*ended), at)
+        if tag in VOID_TAGS:
+            continue
+        nested = tag == "article" and bool(depths[tag])
+        depths[tag].append(len(opened))
+        if tag not in INLINE_TAGS:
+            depths[""].append(len(opened))
+        opened.append(at)
+        if tag in CONTENT_TAGS and not nested:
+            for start in reversed(opened):
+                if start in content:
+                    break
+                content.add(start)
+    return ends, content
+
+
 def count_marked(page: str) -> Counter:
     """``(name, inside an article) -> uses`` of one page; empty unless one article is marked.
 
@@ -119,9 +188,11 @@ class ContentWeights:
         parts: list[str] = []  # texts and breaks of the page, boilerplate left out
         best, best_span = 0.0, (0, 0)
         score, start = 0.0, 0
-        skipped, depth = "", 0  # the boilerplate element that is open, and its nesting
-        for text, tag, close, attributes in read_markup(page):
-            if text and not skipped:
+        markup = list(read_markup(page))
+        ends, content = element_ends(markup)
+        skipped, end = "", -1  # the last boilerplate element, and the place of the tag that ends it
+        for at, (text, tag, close, attributes) in enumerate(markup):
+            if text and at > end:
                 parts.append(text)
                 words = len(text.split())
                 if words:
@@ -130,19 +201,16 @@ class ContentWeights:
                         best, best_span = score, (start, len(parts))
             if not tag:
                 continue
-            if skipped:
-                if tag == skipped:
-                    depth += -1 if close else 1
-                    skipped = skipped if depth else ""
+            if at < end or at == end and close and tag == skipped:
                 continue
             if tag not in INLINE_TAGS:
                 parts.append(" ")
             score -= self.costs.get(tag, TAG_COST / 2)
             if score <= 0:
                 score, start = 0.0, len(parts)
-            if not close and tag not in VOID_TAGS and not self.boilerplate.isdisjoint(
-                    _names(tag, attributes)):
-                skipped, depth = tag, 1
+            if (not close and tag not in VOID_TAGS and at not in content
+                    and not self.boilerplate.isdisjoint(_names(tag, attributes))):
+                skipped, end = tag, ends.get(at, len(markup))
         return " ".join(html.unescape("".join(parts[slice(*best_span)])).split())
 
 
