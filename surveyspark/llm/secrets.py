@@ -2,10 +2,11 @@
 
 Strong patterns are always reported. A bare 40-character key or a service
 address proves nothing alone, so each is reported only when the parts that
-complete it lie in the same scope, a stretch of text around it. The scope join
-is a window over the sorted spans of a document whose frame is that stretch,
-so its cost follows the number of spans, not of pairs. Everything is built-in
-DataFrame functions.
+complete it lie in the same scope, a stretch of text around it. Found spans and
+other long values don't count as text, so a session token between two parts
+doesn't part them. The scope join is a window over the sorted spans of a
+document whose frame is that stretch, so its cost follows the number of spans,
+not of pairs. Everything is built-in DataFrame functions.
 """
 
 from __future__ import annotations
@@ -21,13 +22,15 @@ ASSIGNMENT = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20
               r"""([A-Za-z0-9+/_.=-]+)""")
 ACCESS_ID = r"AKIA[A-Z0-9]{12,}"
 HEX_STRING = r"[0-9a-f]{32,}"
-BARE_KEY = r"(?<![A-Za-z0-9/+=])[A-Za-z0-9/+]{40}(?![A-Za-z0-9/+=])"
+BARE_KEY = r"(?<![A-Za-z0-9/+])[A-Za-z0-9/+]{40}(?![A-Za-z0-9/+=])"
 ENDPOINT = (r"(?:https?|wss?|ftps?|s3|amqps?|redis|mongodb|mysql|postgres(?:ql)?)"
             r"""://[^\s"'<>]+""")
+LONG_VALUE = r"""(?<![^\s"'<>])[^\s"'<>]{64,}"""
 
 # kind: (pattern, group that must have a least length, that length), in report order
 STRONG = {"assign": (ASSIGNMENT, 2, 8), "access": (ACCESS_ID, 0, 16), "hex": (HEX_STRING, 0, 32)}
 WEAK = {"key": (BARE_KEY, 0, 40), "endpoint": (ENDPOINT, 0, 1)}
+UNREPORTED = {"value": (LONG_VALUE, 0, 64)}
 
 
 def _matches(kind: str, order: int, pattern: str, group: int, least: int) -> Column:
@@ -48,13 +51,14 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE_CHARS) -> DataFrame:
     """Spans of credentials: ``(document_no, doc_id, kind, kind_order, start, end)``.
 
     Positions are code points, the end exclusive. A ``key`` needs an access
-    identifier whose start is within ``scope`` characters of its own; an
-    ``endpoint`` needs an access identifier and a secret there. A document
+    identifier with at most ``scope`` characters of text between them, long values
+    and other spans not counted; an ``endpoint`` needs an access identifier and a
+    secret there. A document
     without spans (a null or empty text too) keeps one row with a null
     ``kind``, and repeated rows count as documents of their own:
     ``document_no`` numbers the rows by their place in the stored table.
     """
-    kinds = {**STRONG, **WEAK}
+    kinds = {**STRONG, **WEAK, **UNREPORTED}
     found = F.concat(*[_matches(kind, order, *spec)
                        for order, (kind, spec) in enumerate(kinds.items())])
     rows = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
@@ -66,14 +70,22 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE_CHARS) -> DataFrame:
     end = F.sum(F.col("gap") + F.col("size")).over(before)
     spans = rows.withColumn("end", end).withColumn("start", F.col("end") - F.col("size"))
 
-    around = Window.partitionBy("document_no").orderBy("start").rangeBetween(-scope, scope)
+    # Characters before each span that no span covers.
+    ordered = Window.partitionBy("document_no").orderBy("start", "end", "kind_order")
+    covered = F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    spans = spans.withColumn("bare", F.greatest(F.col("start") - F.coalesce(covered, F.lit(0)),
+                                                F.lit(0)))
+    spans = spans.withColumn("place", F.sum("bare").over(
+        ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    around = Window.partitionBy("document_no").orderBy("place").rangeBetween(-scope, scope)
 
     def near(*wanted: str) -> Column:
         return F.max(F.col("valid") & F.col("kind").isin(*wanted)).over(around)
 
     has_id, has_secret = near("access"), near("assign", "hex", "key")
     linked = (F.when(F.col("kind") == "key", has_id)
-              .when(F.col("kind") == "endpoint", has_id & has_secret).otherwise(F.lit(True)))
+              .when(F.col("kind") == "endpoint", has_id & has_secret)
+              .otherwise(~F.col("kind").isin(*UNREPORTED)))
     reported = F.col("valid") & F.col("linked")
     return (spans.withColumn("linked", linked)
             .select("document_no", "doc_id", *[F.when(reported, F.col(c)).alias(c) for c in
