@@ -27,7 +27,7 @@ from surveyspark.llm.packing import SPLIT_PATTERN, read_vocabulary
 from surveyspark.sources.tables import checkpointed, read_table
 
 SAMPLE_DOCUMENTS = 25_000  # about so many documents give the words that are encoded in advance
-TABLE_WORDS = 1_000_000  # and at most so many of their words are
+TABLE_WORDS = 500_000  # and at most so many of their words are
 BUCKETS = 4096  # of the rank map: looking up a key of a map reads all its keys
 BLOCK_CHARS = 1 << 20
 
@@ -63,9 +63,9 @@ def rank_map(ranks: dict[bytes, int]) -> Column:
     return F.from_json(F.lit(json.dumps(buckets)), "array<map<string,int>>")
 
 
-def _bound(value: Column, body) -> Column:
-    """``body(value)`` with ``value`` computed once."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
+def _bound(value: Column, body, kind: str = "array<int>") -> Column:
+    """``body(value)``, which has type ``kind``, with ``value`` computed once."""
+    return F.aggregate(F.array(value), F.lit(None).cast(kind), lambda _, bound: body(bound))
 
 
 def merged_ids(word: Column, ranks: Column) -> Column:
@@ -76,16 +76,21 @@ def merged_ids(word: Column, ranks: Column) -> Column:
 
     def merge(state: Column, _: Column) -> Column:
         pieces, pairs = state["pieces"], state["pairs"]
-        lowest = F.array_min(pairs)  # the leftmost one merges
-        at = F.array_position(pairs, lowest).cast("int")
-        both = F.concat(F.get(pieces, at - 1), F.get(pieces, at))
-        around = F.array(rank(F.concat(F.get(pieces, at - 2), both)),
-                         rank(F.concat(both, F.get(pieces, at + 1))))
-        return F.when(lowest.isNull(), state).otherwise(F.struct(
-            F.concat(F.slice(pieces, F.lit(1), at - 1), F.array(both),
-                     F.slice(pieces, at + 2, F.size(pieces))).alias("pieces"),
-            F.concat(F.slice(pairs, F.lit(1), at - 2), around,
-                     F.slice(pairs, at + 2, F.size(pairs))).alias("pairs")))
+        lowest = F.array_min(pairs)
+
+        def merged_at(at: Column) -> Column:
+            both = F.concat(F.get(pieces, at - 1), F.get(pieces, at))
+            around = F.array(rank(F.concat(F.get(pieces, at - 2), both)),
+                             rank(F.concat(both, F.get(pieces, at + 1))))
+            return F.struct(
+                F.concat(F.slice(pieces, F.lit(1), at - 1), F.array(both),
+                         F.slice(pieces, at + 2, F.size(pieces))).alias("pieces"),
+                F.concat(F.slice(pairs, F.lit(1), at - 2), around,
+                         F.slice(pairs, at + 2, F.size(pairs))).alias("pairs"))
+
+        leftmost = F.array_position(pairs, lowest).cast("int")
+        return F.when(lowest.isNull(), state).otherwise(
+            _bound(leftmost, merged_at, "struct<pieces:array<string>,pairs:array<int>>"))
 
     def fold(pieces: Column) -> Column:
         pairs = F.zip_with(pieces, F.slice(pieces, F.lit(2), F.size(pieces)),
@@ -111,12 +116,14 @@ def _gathered(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.n
 class _WordTable(dict):
     """Numbers of known words; unknown ones get numbers below zero until ``forget``."""
 
-    def __init__(self, words: list[str], ids: list[np.ndarray]):
-        super().__init__(zip(words, range(len(words))))
+    def __init__(self, encoded: pa.Table):
+        super().__init__((word.as_py().decode("utf-8", "surrogatepass"), number)
+                         for number, word in enumerate(encoded["word"]))
         self.unknown: list[str] = []
-        self.sizes = np.array([*map(len, ids), 1], dtype=np.int64)  # the last is for unknown words
+        sizes = pc.list_value_length(encoded["ids"]).to_numpy()
+        self.sizes = np.append(sizes, 1).astype(np.int64)  # the last is for unknown words
         self.starts = np.cumsum(self.sizes) - self.sizes
-        self.ids = np.concatenate([*ids, [-1]]).astype(np.int32)
+        self.ids = np.append(pc.list_flatten(encoded["ids"]).to_numpy(), -1).astype(np.int32)
 
     def __missing__(self, word: str) -> int:
         self.unknown.append(word)
@@ -150,8 +157,7 @@ def _word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _look_up_batches(batches: Iterator[pa.RecordBatch], words: pa.Table
                      ) -> Iterator[pa.RecordBatch]:
     """Ids of each text, with a list of the words that still have to be encoded."""
-    table = _WordTable([w.decode("utf-8", "surrogatepass") for w in words["word"].to_pylist()],
-                       [ids.values.to_numpy() for ids in words["ids"]])
+    table = _WordTable(words)
     for batch in batches:
         ids, rest = [], []
         for text in batch.column(1):
@@ -199,7 +205,8 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int],
     id_type = rows.schema["doc_id"].dataType.simpleString()
     found = rows.mapInArrow(partial(_look_up_batches, words=words.toArrow()),
                             f"doc_id {id_type}, ids binary, rest array<binary>")
-    rest = _bound(literal, lambda known: F.transform("rest", lambda w: merged_ids(w, known)))
+    rest = _bound(literal, lambda known: F.transform("rest", lambda w: merged_ids(w, known)),
+                  "array<array<int>>")
     return found.select("doc_id", "ids", rest.alias("rest")).mapInArrow(
         _fill_batches, f"doc_id {id_type}, ids binary")
 
