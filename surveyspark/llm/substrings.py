@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyspark.llm.arrays import BLOCK_BYTES, rolling_hashes, span_hashes
+from surveyspark.llm.skew import splittable_keys
 from surveyspark.sources.tables import checkpointed, read_table
 
 STRING_BYTES = 200
@@ -38,7 +39,7 @@ TRIGGER_BYTES = 16
 REACHES = (96, 16, 1)  # a reach of one compares single strings
 PACK_LEVEL = 3
 _PLACE = np.uint64((1 << 21) - 1)  # low bits that carry a position within a block
-_PHRASES = "document_no long, part long, first long, last long, core long, whole long"
+_PHRASES = "document binary, part long, first long, last long, core long, whole long"
 
 
 def phrases(raw: np.ndarray, bounds: np.ndarray, length: int, reach: int) -> Iterator[np.ndarray]:
@@ -79,20 +80,20 @@ def phrases(raw: np.ndarray, bounds: np.ndarray, length: int, reach: int) -> Ite
 
 def _phrase_batches(batches: Iterator[pa.RecordBatch], length: int, reach: int,
                     read: Callable[[bytes], bytes]) -> Iterator[pa.RecordBatch]:
-    """Phrases of stored texts ``(document_no, part, text)`` that begin at byte ``part``."""
+    """Phrases of texts ``(document, part, text)`` that begin at byte ``part``."""
     for batch in batches:
         texts = pa.array([read(t) for t in batch.column(2).to_pylist()], pa.large_binary())
         _, bounds, data = texts.buffers()
         bounds = np.frombuffer(bounds or bytes(8), np.int64)[texts.offset:][:len(texts) + 1]
         raw = np.frombuffer(data or b"", np.uint8)[bounds[0]:bounds[-1]]
         bounds = bounds - bounds[0]
-        number, part = (batch.column(c).to_numpy() for c in range(2))
+        part = batch.column(1).to_numpy()
         for text, first, last, core, whole in phrases(raw, bounds, length, reach):
             shift = part[text] - bounds[text]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c) for c in (number[text], part[text], first + shift, last + shift,
-                                       core, whole)],
-                names=["document_no", "part", "first", "last", "core", "whole"])
+                [batch.column(0).take(pa.array(text)),
+                 *[pa.array(c) for c in (part[text], first + shift, last + shift, core, whole)]],
+                names=["document", "part", "first", "last", "core", "whole"])
 
 
 def _pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,7 +104,7 @@ def _pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                   for t in batch.column(2).to_pylist()]
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1),
                                           pa.array(packed, pa.binary())],
-                                         names=["document_no", "doc_id", "packed"])
+                                         names=["document", "doc_id", "packed"])
 
 
 def _open_batches(batches: Iterator[pa.RecordBatch], length: int,
@@ -111,14 +112,14 @@ def _open_batches(batches: Iterator[pa.RecordBatch], length: int,
     """The bytes that the given phrases of each text cover, as texts of their own."""
     for batch in batches:
         rows: list[tuple] = []
-        for number, part, stored, spans in zip(*(c.to_pylist() for c in batch.columns)):
+        for document, part, stored, spans in zip(*(c.to_pylist() for c in batch.columns)):
             data = read(stored)
-            rows += [(number, s["first"], data[s["first"] - part:s["last"] - part + length])
+            rows += [(document, s["first"], data[s["first"] - part:s["last"] - part + length])
                      for s in spans]
         columns = list(zip(*rows)) if rows else [[]] * 3
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary()))],
-            names=["document_no", "part", "text"])
+            [pa.array(c, t) for c, t in zip(columns, (pa.binary(), pa.int64(), pa.binary()))],
+            names=["document", "part", "text"])
 
 
 def _cut_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -144,19 +145,15 @@ def _cut_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
 
 
 def _keys(rows: DataFrame, *columns: str) -> DataFrame:
-    """Key columns of grouped rows as new values, so that a join shuffles them again.
-
-    Spark can split a hot key only when both sides of a join come from a shuffle.
-    """
-    return rows.select(*[F.col(c).bitwiseXOR(F.lit(0)).alias(c) for c in columns])
+    return splittable_keys(rows.select(*columns), *columns)
 
 
 def repeated_starts(packed: DataFrame, length: int) -> DataFrame:
-    """Spans ``(document_no, first, last)`` of starts of strings that occur again."""
-    stored, read = packed.select("document_no", F.lit(0).cast("long").alias("part"),
+    """Spans ``(document, first, last)`` of starts of strings that occur again."""
+    stored, read = packed.select("document", F.lit(0).cast("long").alias("part"),
                                  F.col("packed").alias("text")), zstandard.decompress
-    keys = ["document_no"]  # of a stored text
-    place = F.struct("document_no", "first")
+    keys = ["document"]  # of a stored text
+    place = F.struct("document", "first")
     spans: list[DataFrame] = []
     for reach in REACHES:
         found = stored.mapInArrow(partial(_phrase_batches, length=length, reach=reach, read=read),
@@ -169,7 +166,7 @@ def repeated_starts(packed: DataFrame, length: int) -> DataFrame:
             .select("core", "whole", "uses", "entry.*", "rest.*"))
         repeated = _keys(dictionary.where("uses > 1"), "core", "whole")
         spans.append(again.join(repeated, ["core", "whole"])
-                     .select("document_no", "first", "last"))
+                     .select("document", "first", "last"))
         if reach == REACHES[-1]:
             break
 
@@ -178,16 +175,16 @@ def repeated_starts(packed: DataFrame, length: int) -> DataFrame:
         opened = (dictionary.join(edges, "core").groupBy(*keys)
                   .agg(F.collect_list(F.struct("first", "last")).alias("spans")))
         stored = checkpointed(stored.join(opened, keys)
-                              .select("document_no", "part", "text", "spans")
+                              .select("document", "part", "text", "spans")
                               .mapInArrow(partial(_open_batches, length=length, read=read),
-                                          "document_no long, part long, text binary"))
-        read, keys = bytes, ["document_no", "part"]
+                                          "document binary, part long, text binary"))
+        read, keys = bytes, ["document", "part"]
     return reduce(DataFrame.unionByName, spans)
 
 
 def _packed(docs: DataFrame) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(_pack_batches, f"document_no long, doc_id {id_type}, packed binary")
+    return docs.mapInArrow(_pack_batches, f"document binary, doc_id {id_type}, packed binary")
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = STRING_BYTES) -> DataFrame:
@@ -198,15 +195,16 @@ def remove_repeated_strings(docs: DataFrame, length: int = STRING_BYTES) -> Data
     remaining bytes. Strings do not cross documents, overlapping occurrences
     count, and all are judged on the input, so no copy survives. Null texts
     count as empty, and repeated rows are documents of their own. ``docs`` is
-    read once: row numbers depend on how a scan is split, so the numbered texts
-    are stored, and every pass reads that copy.
+    read once for each pass; a document is known by a digest of its id and
+    text, so it doesn't matter how a scan is split.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("document_no"), "doc_id", "text")
-    packed = checkpointed(_packed(rows))
-    spans = (repeated_starts(packed, length).groupBy("document_no")
+    doc_id = F.col("doc_id").cast("string")
+    id_text = F.concat_ws(":", F.coalesce(F.length(doc_id), F.lit(-1)), doc_id, "text")
+    packed = _packed(docs.select(F.unhex(F.md5(id_text)).alias("document"), "doc_id", "text"))
+    spans = (repeated_starts(packed, length).groupBy("document")
              .agg(F.collect_list(F.struct("first", "last")).alias("spans")))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return (packed.join(spans, "document_no", "left").select("doc_id", "packed", "spans")
+    return (packed.join(spans, "document", "left").select("doc_id", "packed", "spans")
             .mapInArrow(partial(_cut_batches, length=length),
                         f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, "
                         "kept binary"))
