@@ -46,17 +46,29 @@ def word_spans(raw: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.nda
     return edges[::2], edges[1::2]
 
 
+def _long_hash(span: np.ndarray) -> np.uint64:
+    """The hash that ``span_hashes`` would give a span of more than one block."""
+    up, letters, total = _powers()[0], _letters(), 0
+    for at in range(0, len(span), BLOCK_BYTES):
+        piece = span[at:at + BLOCK_BYTES]
+        total += int((letters[piece] * up[:len(piece)]).sum()) * pow(_BASE, at, 1 << 64)
+    return mix(np.array([(total + len(span)) % (1 << 64)], dtype=np.uint64))[0]
+
+
 def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of ``raw[start:end]`` for spans in ascending order.
 
-    Equal bytes give equal hashes wherever they stand. A span longer than a
-    block is hashed by its length and its first block's worth of bytes.
+    Equal bytes give equal hashes wherever they stand.
     """
     out = np.empty(len(starts), dtype=np.uint64)
     up, down = _powers()
     letters, done = _letters(), 0
     while done < len(starts):
         base = int(starts[done])
+        if ends[done] - base > BLOCK_BYTES:
+            out[done] = _long_hash(raw[base:int(ends[done])])
+            done += 1
+            continue
         last = max(done + 1, int(np.searchsorted(ends, base + BLOCK_BYTES, side="right")))
         piece = raw[base:min(int(ends[last - 1]), base + BLOCK_BYTES)]
         sums = np.zeros(len(piece) + 1, dtype=np.uint64)

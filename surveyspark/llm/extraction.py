@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import partial
@@ -52,6 +53,8 @@ IMPLIED_ENDS = {
     "td": (("td", "th"), ("tr", "table")), "th": (("td", "th"), ("tr", "table")),
     "tr": (("tr",), ("table",)), **{tag: (_ROWS, ("table",)) for tag in _ROWS[:3]},
     "option": (("option",), ("select",)), "optgroup": (("option", "optgroup"), ("select",))}
+# Elements that hold a text as a whole, in which the best region is widened.
+TEXT_HOLDERS = (*ARTICLE_TAGS, "section", "div", "td")
 CONTENT_TAGS = ("html", "body", *ARTICLE_TAGS)  # never boilerplate, nor is what holds them
 
 _MARKUP = re.compile(
@@ -184,8 +187,9 @@ class ContentWeights:
                 self.boilerplate.add(name[3:])
 
     def main_text(self, page: str) -> str:
-        """The text of the best region, without the boilerplate elements in it."""
+        """The text of the element that holds the best region, without boilerplate in it."""
         parts: list[str] = []  # texts and breaks of the page, boilerplate left out
+        places: list[int] = []  # where in the markup each of them stands
         best, best_span = 0.0, (0, 0)
         score, start = 0.0, 0
         markup = list(read_markup(page))
@@ -194,6 +198,7 @@ class ContentWeights:
         for at, (text, tag, close, attributes) in enumerate(markup):
             if text and at > end:
                 parts.append(text)
+                places.append(at)
                 words = len(text.split())
                 if words:
                     score += words
@@ -205,12 +210,22 @@ class ContentWeights:
                 continue
             if tag not in INLINE_TAGS:
                 parts.append(" ")
+                places.append(at)
             score -= self.costs.get(tag, TAG_COST / 2)
             if score <= 0:
                 score, start = 0.0, len(parts)
             if (not close and tag not in VOID_TAGS and at not in content
                     and not self.boilerplate.isdisjoint(_names(tag, attributes))):
                 skipped, end = tag, ends.get(at, len(markup))
+        if best:
+            first, last = places[best_span[0]], places[best_span[1] - 1]
+            around = [s for s, end in ends.items() if s < first and last <= end
+                      and markup[s][1] in TEXT_HOLDERS]
+            # The article, where one is marked; else the innermost element.
+            marked = [s for s in around if markup[s][1] in ARTICLE_TAGS and s in content]
+            holder = max(marked or around, default=None)
+            if holder is not None:
+                best_span = (bisect_right(places, holder), bisect_right(places, ends[holder]))
         return " ".join(html.unescape("".join(parts[slice(*best_span)])).split())
 
 

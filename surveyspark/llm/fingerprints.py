@@ -1,7 +1,7 @@
 """Order-independent document fingerprints that can be edited in place.
 
 A document is the multiset of its paragraphs. Each paragraph hashes to a wide
-vector, and the fingerprint is the sum of the vectors modulo 2**16 in each
+vector, and the fingerprint is the sum of the vectors modulo 2**32 in each
 lane. Paragraph order does not matter, and a paragraph is inserted or deleted
 by adding or subtracting its vector, without reading the rest of the text.
 
@@ -36,10 +36,10 @@ _IN_WORD[list(b" \t\n\r\x0b\x0c")] = False
 def paragraphs_vector(text: str) -> np.ndarray:
     """Sum of the vectors of the newline-separated paragraphs of ``text``."""
     data = text.encode("utf-8", "surrogatepass")
-    total = np.zeros(IDENTITY_LANES + LIKENESS_LANES, dtype=np.uint16)
+    total = np.zeros(IDENTITY_LANES + LIKENESS_LANES, dtype=np.uint32)
     for paragraph in data.split(b"\n"):
-        digest = hashlib.shake_256(paragraph).digest(2 * IDENTITY_LANES)
-        total[:IDENTITY_LANES] += np.frombuffer(digest, dtype="<u2")
+        digest = hashlib.shake_256(paragraph).digest(4 * IDENTITY_LANES)
+        total[:IDENTITY_LANES] += np.frombuffer(digest, dtype="<u4")
     raw = np.frombuffer(data, dtype=np.uint8)
     starts, ends = word_spans(raw, _IN_WORD)
     if not len(starts):
@@ -64,7 +64,7 @@ def paragraphs_vector(text: str) -> np.ndarray:
     lanes = (hashed >> np.uint64(8)).astype(np.int64) % LIKENESS_LANES
     signs = (hashed & np.uint64(1)).astype(np.int64) * 2 - 1
     counts = np.bincount(lanes, weights=signs, minlength=LIKENESS_LANES).astype(np.int64)
-    total[IDENTITY_LANES:] += counts.astype(np.uint16)
+    total[IDENTITY_LANES:] += counts.astype(np.uint32)
     return total
 
 
@@ -72,14 +72,14 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Estimated share of common wording of two fingerprints, from 0 to 1."""
     if np.array_equal(a, b):
         return 1.0
-    x = a[IDENTITY_LANES:].view(np.int16).astype(np.float64)
-    y = b[IDENTITY_LANES:].view(np.int16).astype(np.float64)
+    x = a[IDENTITY_LANES:].view(np.int32).astype(np.float64)
+    y = b[IDENTITY_LANES:].view(np.int32).astype(np.float64)
     norm = np.sqrt((x @ x) * (y @ y))
     return float(min(1.0, max(0.0, x @ y / norm))) if norm else 0.0
 
 
 def as_text(vector: np.ndarray) -> str:
-    return base64.b64encode(vector.astype("<u2").tobytes()).decode()
+    return base64.b64encode(vector.astype("<u4").tobytes()).decode()
 
 
 def _fingerprint_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,7 +138,7 @@ def _compare_batches(batches: Iterator[pa.RecordBatch], names: list[str]
                 continue  # a further copy of the guest that closed this range
             cut = len(text) - len(text) // 3
             start = text.rfind("\n", 0, cut) + 1  # the paragraphs before stay as they are
-            kept = paragraphs_vector(text[:start - 1]) if start else np.uint16(0)
+            kept = paragraphs_vector(text[:start - 1]) if start else np.uint32(0)
             own = kept + paragraphs_vector(text[start:])
             if held is not None:
                 _, last_id, last, last_start, last_cut, last_kept, last_own = held

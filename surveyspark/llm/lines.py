@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from surveyspark.llm.skew import splittable_keys
 from surveyspark.sources.tables import read_table
 
 WINDOW_LINES = 3
@@ -25,7 +26,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFr
     ``removed_lines`` (replacing a column of that name); all other columns are
     kept as they are. A null text stays null, a text shorter than a window
     goes only as a copy of another whole text, a text whose every line repeats
-    becomes empty, and rows equal in both id and text keep and lose the same lines.
+    becomes empty, windows of blank lines stay, and rows equal in both id and text keep and lose the same lines.
     """
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "removed_lines")]
     rows = docs.select(
@@ -37,14 +38,15 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFr
                for k in range(window)]
     exploded = rows.select("document", F.posexplode(F.arrays_zip(*shifted)).alias("at", "part"))
     parts = [F.col(f"part.l{k}") for k in range(window)]
-    # An empty text has nothing to cut.
-    short = (F.col("at") == 0) & (F.concat_ws("\n", *parts) != "")
-    windows = exploded.where(parts[-1].isNotNull() | short).select(
+    # Blank lines alone are no passage.
+    has_text = F.concat_ws("", *parts).rlike(r"\S")
+    windows = exploded.where((parts[-1].isNotNull() | (F.col("at") == 0)) & has_text).select(
         F.struct("document", "at").alias("place"),
         F.xxhash64(*parts).alias("hash_a"), F.xxhash64(F.lit(window), *parts).alias("hash_b"))
     repeated = (windows.groupBy("hash_a", "hash_b")
                 .agg(F.count("*").alias("times"), F.min("place").alias("first_place"))
                 .where("times > 1").drop("times"))
+    repeated = splittable_keys(repeated, "hash_a", "hash_b")
     later = (windows.join(repeated, ["hash_a", "hash_b"]).where("place <> first_place")
              .groupBy("place.document").agg(F.collect_set("place.at").alias("starts")))
 

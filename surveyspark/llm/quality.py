@@ -167,7 +167,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel | None
               .groupBy("doc_id").agg(F.min("label").cast("double").alias("label")))
     known = labels.where(_drawn("label", labels.count(), LABELLED_DOCUMENTS))
     rows = docs.select("doc_id", "text", "source", "lang", "n_chars")
-    pool = rows.where(_drawn("pool", rows.count(), UNLABELLED_DOCUMENTS))
+    unlabelled = rows.select("doc_id").join(labels, "doc_id", "left_anti").count()
+    pool = rows.where(_drawn("pool", unlabelled, UNLABELLED_DOCUMENTS))
     sample = (rows.join(F.broadcast(known), "doc_id")  # bounded by LABELLED_DOCUMENTS
               .unionByName(pool.join(labels, "doc_id", "left_anti"), allowMissingColumns=True))
     apart = F.pmod(F.xxhash64(F.lit("apart"), "doc_id"), F.lit(CALIBRATION_SHARE)) == 0

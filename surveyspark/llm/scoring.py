@@ -29,6 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from surveyspark.llm.frequent import least_uses
 from surveyspark.llm.lattice import PieceLattice
 from surveyspark.sources.tables import checkpointed, read_table
 
@@ -229,19 +230,6 @@ def word_model(docs: DataFrame, held_out: Column, group: Column, vocabulary: byt
         f"word binary, uses long, trained long, base double{scores}")), corpus
 
 
-def _frequent_from(words: DataFrame, most: int) -> int:
-    """Least number of uses that at most ``most`` words reach."""
-    sizes = (words.groupBy(F.least("uses", F.lit(most)).alias("uses")).count()
-             .orderBy(F.desc("uses")).toLocalIterator())
-    total, least = 0, most + 1
-    for row in sizes:
-        total += row["count"]
-        if total > most:
-            break
-        least = row.uses
-    return least
-
-
 def score_documents(docs: DataFrame, held_out: Column, vocabulary: bytes,
                     group: Column | None = None, frequent_words: int = FREQUENT_WORDS
                     ) -> DataFrame:
@@ -260,7 +248,7 @@ def score_documents(docs: DataFrame, held_out: Column, vocabulary: bytes,
     group = F.lit(None) if group is None else group
     words, corpus = word_model(docs, held_out, group, vocabulary)
     scores = _scores(len(corpus["ends"]))
-    least = _frequent_from(words, min(frequent_words, TABLE_VALUES // (len(scores) + 2)))
+    least = least_uses(words, min(frequent_words, TABLE_VALUES // (len(scores) + 2)))
     frequent = words.where(F.col("uses") >= least).toPandas()
     known = (frequent["trained"] > 0).to_numpy(dtype=np.float64)
     table = np.column_stack([known, frequent[["base", *scores]].to_numpy(dtype=np.float64)])

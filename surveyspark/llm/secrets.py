@@ -4,9 +4,9 @@ Strong patterns are always reported. A bare 40-character key or a service
 address proves nothing alone, so each is reported only when the parts that
 complete it lie in the same scope, a stretch of text around it. Found spans and
 other long values don't count as text, so a session token between two parts
-doesn't part them. The scope join is a window over the sorted spans of a
-document whose frame is that stretch, so its cost follows the number of spans,
-not of pairs. Everything is built-in DataFrame functions.
+doesn't part them. The scope join looks from each span to the nearest parts
+before and after it in the sorted spans of a document, so its cost follows the
+number of spans, not of pairs. Everything is built-in DataFrame functions.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from surveyspark.sources.tables import read_table
 
 SCOPE_CHARS = 200
+SCOPE_LIMIT = 4096  # parts further apart are never linked, whatever lies between them
 
 ASSIGNMENT = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
               r"""([A-Za-z0-9+/_.=-]+)""")
@@ -25,7 +26,7 @@ HEX_STRING = r"[0-9a-f]{32,}"
 BARE_KEY = r"(?<![A-Za-z0-9/+])[A-Za-z0-9/+]{40}(?![A-Za-z0-9/+=])"
 ENDPOINT = (r"(?:https?|wss?|ftps?|s3|amqps?|redis|mongodb|mysql|postgres(?:ql)?)"
             r"""://[^\s"'<>]+""")
-LONG_VALUE = r"""(?<![^\s"'<>])[^\s"'<>]{64,}"""
+LONG_VALUE = r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{64,2048}(?![A-Za-z0-9+/_.=-])"
 
 # kind: (pattern, group that must have a least length, that length), in report order
 STRONG = {"assign": (ASSIGNMENT, 2, 8), "access": (ACCESS_ID, 0, 16), "hex": (HEX_STRING, 0, 32)}
@@ -77,10 +78,18 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE_CHARS) -> DataFrame:
                                                 F.lit(0)))
     spans = spans.withColumn("place", F.sum("bare").over(
         ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    around = Window.partitionBy("document_no").orderBy("place").rangeBetween(-scope, scope)
+    past = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    coming = ordered.rowsBetween(Window.currentRow, Window.unboundedFollowing)
 
     def near(*wanted: str) -> Column:
-        return F.max(F.col("valid") & F.col("kind").isin(*wanted)).over(around)
+        part = F.when(F.col("valid") & F.col("kind").isin(*wanted), F.struct(
+            "place", "start", "end"))
+        before = F.last(part, ignorenulls=True).over(past)
+        after = F.first(part, ignorenulls=True).over(coming)
+        return (F.coalesce((F.col("place") - before["place"] <= scope)
+                           & (F.col("start") - before["end"] <= SCOPE_LIMIT), F.lit(False))
+                | F.coalesce((after["place"] - F.col("place") <= scope)
+                             & (after["start"] - F.col("end") <= SCOPE_LIMIT), F.lit(False)))
 
     has_id, has_secret = near("access"), near("assign", "hex", "key")
     linked = (F.when(F.col("kind") == "key", has_id)
