@@ -24,7 +24,8 @@ from surveyspark.functions.metrics import rounded_percentage
 from surveyspark.sources.survey_csv import (read_survey_csv, sanitize_columns,
                                             sanitized_columns)
 from surveyspark.sources.tables import (materialize_table, materialize_view, new_run_dir,
-                                        read_table)
+                                        read_table, warehouse_dir)
+from surveyspark.sources.versions import replace_table
 
 log = logging.getLogger(__name__)
 
@@ -240,14 +241,13 @@ def ingest_developer_csv(spark: SparkSession, path: str, target: str, fmt: str =
 
 
 def ingest_developer_survey_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the export into a freshly written raw developer table.
+    """Clean the export into the raw developer table, replacing it in full.
 
     Raw and clean row counts and the column count are reported after the
     write; both counts come from Parquet footers, not from a rescan.
     """
     rows = developer_rows(spark, data_dir)
-    run = new_run_dir(spark, "raw_developer")
-    stored = materialize_table(ingest_developer_rows(rows), run)
+    stored = replace_table(ingest_developer_rows(rows), warehouse_dir(spark), "raw_developer")
     log.info("developer rows: raw %s, columns %s, clean %s", rows.count(),
              len(stored.columns), stored.count())
     return stored

@@ -19,7 +19,8 @@ from surveyspark.functions.text import trim_columns
 from surveyspark.operators.filters import exclude_codes, known_segments
 from surveyspark.sources.fixed_width import cut_fields, read_fixed_width_text, read_layout
 from surveyspark.sources.tables import (materialize_table, materialize_view, new_run_dir,
-                                        read_table)
+                                        read_table, warehouse_dir)
+from surveyspark.sources.versions import replace_table
 
 log = logging.getLogger(__name__)
 
@@ -147,14 +148,13 @@ def ingest_health(spark: SparkSession, path: str, layout: DataFrame, target: str
 
 
 def ingest_health_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest every delivered line into a freshly written raw health table.
+    """Ingest every delivered line into the raw health table, replacing it in full.
 
     The row count is read back from the written table (Parquet footers), so
     the lines are scanned once.
     """
-    run = new_run_dir(spark, "raw_health")
     raw = ingest_lines(health_lines(spark, data_dir), health_layout(spark, data_dir))
-    stored = materialize_table(raw, run)
+    stored = replace_table(raw, warehouse_dir(spark), "raw_health")
     log.info("raw health rows: %s", stored.count())
     return stored
 

@@ -364,7 +364,7 @@ aged AS (SELECT state_code, age_group, (health_risk_segment = 'high_risk')::INT
 weights AS (SELECT age_group, count(*)::DOUBLE / (SELECT count(*) FROM aged) AS w
             FROM aged GROUP BY age_group),
 cells AS (SELECT state_code, age_group, avg(hr) AS share FROM aged GROUP BY ALL),
-adjusted AS (SELECT state_code, round(100 * sum(w * share) / sum(w), 2) AS adjusted_pct
+adjusted AS (SELECT state_code, round(round(100 * sum(w * share) / sum(w), 9), 2) AS adjusted_pct
              FROM cells JOIN weights USING (age_group) GROUP BY state_code),
 crude AS (SELECT state_code, count(*) AS n, sum(hr)::BIGINT AS hr FROM aged GROUP BY state_code
           HAVING count(*) > 100),

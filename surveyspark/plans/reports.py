@@ -184,10 +184,11 @@ def age_adjusted_state_risk(fact: DataFrame, threshold: int = 100) -> DataFrame:
     g = cells.groupBy("state_code").agg(
         F.sum("n").alias("total_respondents"), F.sum("hr").alias("hr"),
         (100 * F.sum(F.col("weight") * F.col("hr") / F.col("n")) / F.sum("weight")).alias("mean"))
+    # The mean has rounding errors far below the ninth decimal, which could turn an exact half.
     g = suppress_small_groups(g, "total_respondents", threshold).select(
         "state_code", "total_respondents",
         rounded_percentage("hr", "total_respondents").alias("crude_pct"),
-        round_metric("mean").alias("adjusted_pct"))
+        round_metric(round_metric("mean", 9)).alias("adjusted_pct"))
     return g.select("*", rank_by([F.desc("crude_pct")]).alias("crude_rank"),
                     rank_by([F.desc("adjusted_pct")]).alias("adjusted_rank"))
 

@@ -6,12 +6,16 @@ NULL. Outer spaces are data and are kept on both read and write.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from surveyspark.functions.text import sanitize_name
+from surveyspark.sources.csv_records import read_records
+from surveyspark.sources.tables import checkpointed
 
 CSV_OPTIONS = {
     "header": "true",
@@ -24,23 +28,60 @@ CSV_OPTIONS = {
 }
 
 
-def read_survey_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
-                    options: Mapping[str, str] | None = None) -> DataFrame:
-    """Read a survey export; with ``schema`` nothing is inferred (one scan, typed).
-
-    Multi-line records make each file one split, so scale comes from the number
-    of files. Without a schema the types are inferred, which costs an extra
-    pass and turns a numeric column holding ``NA`` into STRING.
+def _read_options(options: Mapping[str, str] | None) -> dict[str, str]:
+    # An empty unquoted field is handed over as ``nullValue`` and a quoted empty
+    # field as ``""``; a NUL sentinel keeps the two apart (NULL and '').
+    return {**CSV_OPTIONS, "nullValue": "\u0000", **(options or {})}
+
+
+def _by_header(record: Column, header: str, schema: StructType, options: dict[str, str]) -> Column:
+    """The fields of ``schema`` in a record of a file with this ``header``, by name."""
+    names = next(csv.reader([header.removeprefix("\ufeff")]))
+    if len(set(names)) < len(names):
+        raise ValueError(f"repeated column names in the header {header!r}")
+    places = [f"f{i}" for i in range(len(names))]
+    kinds = {f.name: f.dataType.simpleString() for f in schema}
+    parsed = F.from_csv(record, ", ".join(f"{place} {kinds.get(name, 'string')}" for place, name
+                                          in zip(places, names)),
+                        {k: v for k, v in options.items() if k != "header"})
+    at = dict(zip(names, places))
+    return F.struct(*[(parsed[at[f.name]] if f.name in at else F.lit(None)).cast(f.dataType)
+                      .alias(f.name) for f in schema])
+
+
+def read_survey_csv(spark: SparkSession, path: str | list[str],
+                    schema: StructType | str | None = None,
+                    options: Mapping[str, str] | None = None,
+                    with_path: bool = False) -> DataFrame:
+    """Read survey exports, matching columns by the header of each file.
+
+    Files may order their columns differently and lack some: those are NULL.
+    Large files are read by many tasks, records that span lines included.
+    ``with_path`` adds the file of each row as ``source_path``. Without a
+    ``schema`` types are inferred, which costs an extra pass, turns a numeric
+    column holding ``NA`` into STRING, and needs the same header in all files.
     """
-    # Univocity hands an empty unquoted field over as ``nullValue`` and a quoted
-    # empty field as ``""``; a NUL sentinel keeps the two apart (NULL and '').
-    reader = (spark.read.options(**CSV_OPTIONS).option("nullValue", "\u0000")
-              .options(**(options or {})))
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
+    options = _read_options(options)
+    records = read_records(spark, path)
+    firsts = checkpointed(records.where("is_first").select(
+        "source_path", F.col("record").alias("header")))
+    headers = [r.header for r in firsts.select("header").distinct().orderBy("header").collect()]
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    if schema is None:
+        if len(headers) > 1:
+            raise ValueError(f"files have different headers, so give a schema: {headers}")
+        schema = spark.read.options(**options).option("inferSchema", "true").csv(path).schema
+    rows = records.where("not is_first")
+    if len(headers) > 1:
+        rows = rows.join(firsts, "source_path")
+    found = [_by_header(F.col("record"), h, schema, options) for h in headers]
+    if len(headers) > 1:
+        found = [F.when(F.col("header") == h, f) for h, f in zip(headers, found)]
+    fields = F.coalesce(*found) if found else F.lit(None).cast(schema)
+    rows = rows.select("source_path", fields.alias("fields"))
+    return rows.select(*(["source_path"] if with_path else []),
+                       *[F.col("fields")[f.name].alias(f.name) for f in schema])
 
 
 def write_survey_csv(df: DataFrame, path: str, num_files: int | None = None) -> None:

@@ -78,6 +78,11 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{workspace_root(spark)}/surveyspark/{job}/{uuid.uuid4().hex}"
 
 
+def warehouse_dir(spark: SparkSession) -> str:
+    """The folder of tables that jobs replace in full."""
+    return f"{workspace_root(spark)}/surveyspark/warehouse"
+
+
 def table_version(spark: SparkSession, data_dir: str, name: str) -> tuple:
     """Path, size and modification time of every file of a table; contents are not read."""
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")

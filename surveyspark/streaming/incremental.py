@@ -4,9 +4,10 @@ The file stream source records which files it has taken (in its checkpoint);
 ``availableNow`` turns it into a batch job that loads only files not loaded
 before, in micro-batches of whole files. Each micro-batch writes its raw
 rows, fact rows and per-file ledger into folders named by the batch id, so a
-batch replayed after a crash overwrites its own output. Source files that the
-ledger has from an earlier batch are left out, so every line lands exactly
-once whatever the batching, stops, reruns and repeated deliveries.
+batch replayed after a crash overwrites its own output. Lines whose source file
+the ledger has from an earlier batch are compared with those loaded from it, so
+every line lands exactly once whatever the batching, stops, reruns and repeated
+deliveries, and also if a source file arrives in several parts.
 """
 
 from __future__ import annotations
@@ -34,11 +35,16 @@ def load_new_files(spark: SparkSession, inbox: str, layout: DataFrame, root: str
     kept = gh.isNotNull() & ~gh.isin(list(health.EXCLUDED_GENERAL_HEALTH))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # A source file delivered again under another name is loaded already.
+        # A file delivered again is loaded already, but it may also be a further part.
         earlier = spark.read.schema("source_file string, batch long").option(
             "ignoreMissingFiles", "true").parquet(f"{root}/{LOADED_FILES}") if batch_id else None
         if earlier is not None:
-            batch = batch.join(earlier.where(F.col("batch") < batch_id), "source_file", "left_anti")
+            known = earlier.where(F.col("batch") < batch_id).select("source_file").distinct()
+            again = batch.join(known, "source_file", "left_semi")
+            if not again.isEmpty():
+                loaded = spark.read.parquet(f"{root}/raw").where(F.col("batch") < batch_id)
+                batch = batch.join(known, "source_file", "left_anti").unionByName(
+                    again.join(loaded.select(health.KEY), health.KEY, "left_anti"))
         rows = health.ingest_lines(batch, layout_rows,
                                    keep=(health.KEY, "source_file", "received_at"))
         rows = rows.dropDuplicates([health.KEY])  # a file delivered twice in one batch
@@ -74,5 +80,7 @@ def loaded_fact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def loaded_files(spark: SparkSession, root: str) -> DataFrame:
-    """One row per loaded file: delivery time, raw lines and fact rows."""
-    return _table(spark, root, LOADED_FILES)
+    """One row per loaded file: first delivery time, raw lines and fact rows."""
+    return _table(spark, root, LOADED_FILES).groupBy("source_file").agg(
+        F.min("received_at").alias("received_at"), F.sum("n_lines").alias("n_lines"),
+        F.sum("n_fact_rows").alias("n_fact_rows"))

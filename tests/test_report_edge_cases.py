@@ -78,3 +78,14 @@ def test_quartiles_split_evenly_with_larger_tiles_first(spark):
     out = reports.cohort_behavior_all_incomes(fact_rows(spark, rows)).collect()
     assert [r.size_quartile for r in out] == [1, 1, 2, 3, 4]
     assert [r.total_in_cohort for r in out] == [9, 8, 7, 6, 5]
+
+
+def test_age_adjustment_changes_nothing_where_ages_are_standard(spark):
+    from surveyspark.plans.reports import age_adjusted_state_risk
+    # 40.625% of each age group, so of the state too: an exact half at the third decimal.
+    rows = [("01", age, "high_risk" if i % 32 < 13 else "low_risk")
+            for age, n in (("01", 32), ("02", 96), ("03", 64), ("04", 160)) for i in range(n)]
+    fact = spark.createDataFrame(rows, "state_code string, age_group string, "
+                                       "health_risk_segment string")
+    row = age_adjusted_state_risk(fact).first()
+    assert row.crude_pct == row.adjusted_pct == 40.63

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from surveyspark.sources.fixed_width import read_fixed_width, read_layout
@@ -117,3 +118,34 @@ def test_workspace_without_checkpoint_folder_is_in_the_warehouse():
     session = SimpleNamespace(sparkContext=context, conf=SimpleNamespace(
         get=lambda key, default=None: settings.get(key, default)))
     assert workspace_root(session).startswith("hdfs:/warehouse/") and named
+
+
+def test_exports_with_other_column_orders_are_combined(spark, scratch):
+    files = {"a.csv": 'country,age\nSpain,40\n"two\nlines ""here""",41\n',
+             "b.csv": 'age,extra,country\r\n42,x, France \r\n7,"","Po,land"\r\n'}
+    for name, text in files.items():
+        with open(os.path.join(scratch, name), "w", encoding="utf-8", newline="") as file:
+            file.write(text)
+    got = read_survey_csv(spark, scratch, "age long, country string, extra string", with_path=True)
+    assert sorted((r.source_path[-5:], r.age, r.country, r.extra) for r in got.collect()) == [
+        ("a.csv", 40, "Spain", None), ("a.csv", 41, 'two\nlines "here"', None),
+        ("b.csv", 7, "Po,land", ""), ("b.csv", 42, " France ", "x")]
+    with pytest.raises(ValueError, match="different headers"):
+        read_survey_csv(spark, scratch)
+
+
+def test_one_large_file_is_read_by_many_tasks(spark, sf001, scratch):
+    from surveyspark.plans import developer
+    rows = developer.developer_rows(spark, sf001)
+    write_survey_csv(rows, scratch, num_files=1)
+    settings = {"spark.sql.files.maxPartitionBytes": "30k", "spark.sql.files.openCostInBytes": "1k"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        got = read_survey_csv(spark, scratch, rows.schema)
+        assert got.rdd.getNumPartitions() > 8
+        assert got.exceptAll(rows).isEmpty() and rows.exceptAll(got).isEmpty()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -151,3 +151,15 @@ def test_old_files_and_repeated_deliveries(spark, scratch, layout):
     health_stream.start_health_ingest(read_delivered_lines(spark, inbox), layout,
                                       f"{scratch}/raw", f"{scratch}/c")
     assert spark.read.parquet(f"{scratch}/raw").select("line_no").distinct().count() == 20
+
+
+def test_a_source_file_may_arrive_in_several_parts(spark, scratch, layout):
+    inbox = os.path.join(scratch, "inbox")
+    whole = _lines(spark, layout, 0, 12, "2023-03-05", "06")
+    for part in (whole.where("line_no < 5"), whole.where("line_no >= 3")):
+        _deliver(part, inbox)
+        incremental.load_new_files(spark, inbox, layout, f"{scratch}/loads")
+    raw = incremental.loaded_raw(spark, f"{scratch}/loads")
+    assert sorted(r.line_no for r in raw.collect()) == list(range(12))
+    assert [(r.n_lines, r.n_fact_rows) for r in
+            incremental.loaded_files(spark, f"{scratch}/loads").collect()] == [(12, 12)]
