@@ -78,11 +78,11 @@ def phrases(raw: np.ndarray, bounds: np.ndarray, length: int, reach: int) -> Ite
                         whole.view(np.int64)])
 
 
-def _phrase_batches(batches: Iterator[pa.RecordBatch], length: int, reach: int,
-                    read: Callable[[bytes], bytes]) -> Iterator[pa.RecordBatch]:
+def _phrase_batches(batches: Iterator[pa.RecordBatch], length: int, reach: int
+                    ) -> Iterator[pa.RecordBatch]:
     """Phrases of texts ``(document, part, text)`` that begin at byte ``part``."""
     for batch in batches:
-        texts = pa.array([read(t) for t in batch.column(2).to_pylist()], pa.large_binary())
+        texts = batch.column(2).cast(pa.large_binary())
         _, bounds, data = texts.buffers()
         bounds = np.frombuffer(bounds or bytes(8), np.int64)[texts.offset:][:len(texts) + 1]
         raw = np.frombuffer(data or b"", np.uint8)[bounds[0]:bounds[-1]]
@@ -148,19 +148,37 @@ def _keys(rows: DataFrame, *columns: str) -> DataFrame:
     return splittable_keys(rows.select(*columns), *columns)
 
 
-def repeated_starts(packed: DataFrame, length: int) -> DataFrame:
-    """Spans ``(document, first, last)`` of starts of strings that occur again."""
-    stored, read = packed.select("document", F.lit(0).cast("long").alias("part"),
-                                 F.col("packed").alias("text")), zstandard.decompress
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows`` from a checkpoint; shuffle files that only led to it are given back.
+
+    Spark removes them when the driver collects its garbage, which may take
+    long, and a pass needs about as much disk as the texts.
+    """
+    stored = checkpointed(rows)
+    del rows
+    stored.sparkSession.sparkContext._jvm.System.gc()
+    return stored
+
+
+def repeated_starts(texts: DataFrame, packed: DataFrame, length: int) -> DataFrame:
+    """Spans ``(document, first, last)`` of starts of strings that occur again.
+
+    ``texts(document, text)`` and ``packed(document, packed)`` have the UTF-8
+    bytes plain and compressed: the first pass reads the plain ones where they
+    lie, the compressed ones are shuffled.
+    """
+    part = F.lit(0).cast("long").alias("part")
+    plain = texts.select("document", part, F.col("text").cast("binary"))
+    stored = packed.select("document", part, F.col("packed").alias("text"))
+    read: Callable[[bytes], bytes] = zstandard.decompress
     keys = ["document"]  # of a stored text
     place = F.struct("document", "first")
     spans: list[DataFrame] = []
     for reach in REACHES:
-        found = stored.mapInArrow(partial(_phrase_batches, length=length, reach=reach, read=read),
-                                  _PHRASES)
+        found = plain.mapInArrow(partial(_phrase_batches, length=length, reach=reach), _PHRASES)
         shared = _keys(found.groupBy("core").count().where("count > 1"), "core")
-        again = checkpointed(found.join(shared, "core"))
-        dictionary = checkpointed(again.groupBy("core", "whole").agg(
+        again = _stored(found.join(shared, "core"))
+        dictionary = _stored(again.groupBy("core", "whole").agg(
             F.count("*").alias("uses"), F.min(place).alias("entry"),
             F.min_by(F.struct("part", "last"), place).alias("rest"))
             .select("core", "whole", "uses", "entry.*", "rest.*"))
@@ -174,7 +192,7 @@ def repeated_starts(packed: DataFrame, length: int) -> DataFrame:
         edges = _keys(dictionary.groupBy("core").count().where("count > 1"), "core")
         opened = (dictionary.join(edges, "core").groupBy(*keys)
                   .agg(F.collect_list(F.struct("first", "last")).alias("spans")))
-        stored = checkpointed(stored.join(opened, keys)
+        stored = plain = _stored(stored.join(opened, keys)
                               .select("document", "part", "text", "spans")
                               .mapInArrow(partial(_open_batches, length=length, read=read),
                                           "document binary, part long, text binary"))
@@ -200,8 +218,10 @@ def remove_repeated_strings(docs: DataFrame, length: int = STRING_BYTES) -> Data
     """
     doc_id = F.col("doc_id").cast("string")
     id_text = F.concat_ws(":", F.coalesce(F.length(doc_id), F.lit(-1)), doc_id, "text")
-    packed = _packed(docs.select(F.unhex(F.md5(id_text)).alias("document"), "doc_id", "text"))
-    spans = (repeated_starts(packed, length).groupBy("document")
+    texts = docs.select(F.unhex(F.md5(id_text)).alias("document"), "doc_id",
+                        F.coalesce("text", F.lit("")).alias("text"))
+    packed = _packed(texts)
+    spans = (repeated_starts(texts, packed, length).groupBy("document")
              .agg(F.collect_list(F.struct("first", "last")).alias("spans")))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return (packed.join(spans, "document", "left").select("doc_id", "packed", "spans")
