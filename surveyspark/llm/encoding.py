@@ -27,7 +27,7 @@ from surveyspark.llm.packing import SPLIT_PATTERN, read_vocabulary
 from surveyspark.sources.tables import checkpointed, read_table
 
 SAMPLE_DOCUMENTS = 25_000  # about so many documents give the words that are encoded in advance
-TABLE_WORDS = 500_000  # and at most so many of their words are
+TABLE_WORDS = 300_000  # and at most so many of their words are
 BUCKETS = 4096  # of the rank map: looking up a key of a map reads all its keys
 BLOCK_CHARS = 1 << 20
 
@@ -168,8 +168,13 @@ def _look_up_batches(batches: Iterator[pa.RecordBatch], words: pa.Table
             names=["doc_id", "ids", "rest"])
 
 
-def _fill_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Put the ids of the remaining words in their places."""
+def _decoded(ids: bytes | None, pieces: list[bytes]) -> bytes:
+    return b"".join(map(pieces.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
+
+
+def _fill_batches(batches: Iterator[pa.RecordBatch], pieces: list[bytes] | None
+                  ) -> Iterator[pa.RecordBatch]:
+    """Put the ids of the remaining words in their places; decode them if there are ``pieces``."""
     for batch in batches:
         filled = []
         for packed, rest in zip(batch.column(1).to_pylist(), batch.column(2)):
@@ -183,16 +188,19 @@ def _fill_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 ids = _gathered(np.concatenate([ids, more.flatten().to_numpy()]),
                                 starts[at], sizes[at])
             filled.append(ids.astype("<u4").tobytes())
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(filled, pa.binary())],
-                                         names=["doc_id", "ids"])
+        columns = [batch.column(0), pa.array(filled, pa.binary())]
+        if pieces is not None:
+            columns.append(pa.array([_decoded(ids, pieces) for ids in filled], pa.binary()))
+        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "ids", "decoded"][:len(columns)])
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int],
-                 sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
+                 sample_documents: int = SAMPLE_DOCUMENTS, decoded: bool = False) -> DataFrame:
     """``(doc_id, ids)`` per row of ``docs``: token ids as little-endian unsigned 32-bit numbers.
 
     Every text is encoded whole, without special tokens; a null or empty text
-    has no ids, and repeated rows are encoded each on their own.
+    has no ids, and repeated rows are encoded each on their own. ``decoded``
+    adds the bytes that the ids stand for.
     """
     rows, literal = docs.select("doc_id", "text"), rank_map(ranks)
     share = min(1.0, sample_documents / max(1, rows.count()))
@@ -208,14 +216,22 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int],
     rest = _bound(literal, lambda known: F.transform("rest", lambda w: merged_ids(w, known)),
                   "array<array<int>>")
     return found.select("doc_id", "ids", rest.alias("rest")).mapInArrow(
-        _fill_batches, f"doc_id {id_type}, ids binary")
+        partial(_fill_batches, pieces=_pieces(ranks) if decoded else None),
+        f"doc_id {id_type}, ids binary" + ", decoded binary" * decoded)
+
+
+def _pieces(ranks: dict[bytes, int]) -> list[bytes]:
+    """The bytes of each id."""
+    pieces = [b""] * (max(ranks.values(), default=-1) + 1)
+    for piece, rank in ranks.items():
+        pieces[rank] = piece
+    return pieces
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch], pieces: list[bytes]
                     ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [b"".join(map(pieces.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
-                 for ids in batch.column("ids").to_pylist()]
+        texts = [_decoded(ids, pieces) for ids in batch.column("ids").to_pylist()]
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
                                          names=[*batch.schema.names, "decoded"])
 
@@ -223,17 +239,14 @@ def _decode_batches(batches: Iterator[pa.RecordBatch], pieces: list[bytes]
 def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``encoded`` with the bytes that its ``ids`` stand for in ``decoded``; null ids give none."""
     encoded = encoded.drop("decoded")
-    pieces = [b""] * (max(ranks.values(), default=-1) + 1)
-    for piece, rank in ranks.items():
-        pieces[rank] = piece
-    return encoded.mapInArrow(partial(_decode_batches, pieces=pieces),
+    return encoded.mapInArrow(partial(_decode_batches, pieces=_pieces(ranks)),
                               encoded.withColumn("decoded", F.lit(b"")).schema)
 
 
 def encode_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode all ``documents``; checksums of both results."""
     ranks = read_ranks(read_vocabulary())
-    decoded = decode_ids(encode_texts(read_table(spark, data_dir, "documents"), ranks), ranks)
+    decoded = encode_texts(read_table(spark, data_dir, "documents"), ranks, decoded=True)
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -28,6 +28,9 @@ def test_ids_match_and_decode(spark, ranks, monkeypatch, sample, block):
                                  "doc_id long, text string, ids string")
     got = {r.doc_id: r for r in encoding.decode_ids(
         encoding.encode_texts(docs, ranks, sample), ranks).collect()}
+    once = encoding.encode_texts(docs, ranks, sample, decoded=True)
+    assert {(r.doc_id, bytes(r.decoded)) for r in once.collect()} == {
+        (i, bytes(r.decoded)) for i, r in got.items()}
     for i, text in enumerate(TEXTS):
         assert np.frombuffer(got[i].ids, "<u4").tolist() == encoder.encode_ordinary(text or "")
         assert bytes(got[i].decoded).decode() == (text or "")
