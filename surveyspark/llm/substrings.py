@@ -21,6 +21,7 @@ hashes of the truncated suffixes.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
@@ -156,6 +157,7 @@ def _stored(rows: DataFrame) -> DataFrame:
     """
     stored = checkpointed(rows)
     del rows
+    gc.collect()  # Python's references keep plans alive in the driver's JVM
     stored.sparkSession.sparkContext._jvm.System.gc()
     return stored
 
