@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from surveyspark.sources.tables import checkpointed
+
 
 def order_report(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """Final report ordering (a global sort; reports are small after aggregation)."""
@@ -41,3 +43,23 @@ def rank_features(spark: SparkSession, names: Sequence[str], values: Sequence[fl
     df = spark.createDataFrame(rows, "feature string, display_name string, importance double")
     rank = F.row_number().over(Window.orderBy(F.desc("importance"), F.asc("feature")))
     return df.withColumn("importance_rank", rank.cast("int"))
+
+
+def numbered_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """``df`` with the place of each row in ``order`` as ``name``, starting at 1.
+
+    Rows are dealt to tasks by ranges of the order and numbered there; the rows
+    of earlier ranges are added. Unlike a window over all rows, this sends no
+    more than a range to a task. ``order`` must leave no ties.
+    """
+    in_task = F.monotonically_increasing_id()
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = checkpointed(df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+                          .withColumns({"_part": F.shiftright(in_task, 33), "_place":
+                                        in_task.bitwiseAND(F.lit((1 << 33) - 1)) + 1}))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = placed.groupBy("_part").agg(F.count("*").alias("_rows")).select(
+        "_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    return (placed.join(F.broadcast(before), "_part")  # one row for each task
+            .withColumn(name, F.col("_before") + F.col("_place"))
+            .drop("_part", "_place", "_before"))
