@@ -375,3 +375,19 @@ SELECT *, rank() OVER (ORDER BY crude_pct DESC) AS crude_rank,
     rank() OVER (ORDER BY adjusted_pct DESC) AS adjusted_rank
 FROM both_pct
 """
+
+STATE_RATE_REVISIONS_SQL = HEALTH_FACT_CTE + """,
+received AS (SELECT date_trunc('month', received_at)::DATE AS month, state_code,
+                 (health_risk_segment = 'high_risk')::INT AS high
+             FROM known JOIN health_records USING (line_no)),
+months AS (SELECT DISTINCT month AS as_of_month FROM received),
+so_far AS (SELECT as_of_month, state_code, count(*) AS n, sum(high)::BIGINT AS high
+           FROM months JOIN received ON month <= as_of_month GROUP BY ALL HAVING count(*) > 100),
+final AS (SELECT state_code, (20000 * sum(high)::BIGINT + count(*)) // (2 * count(*)) AS f
+          FROM received GROUP BY state_code),
+rates AS (SELECT *, (20000 * high + n) // (2 * n) AS h FROM so_far JOIN final USING (state_code))
+SELECT as_of_month, state_code, n AS total_respondents, h::DOUBLE / 100 AS high_risk_pct,
+    rank() OVER (PARTITION BY as_of_month ORDER BY h DESC) AS high_risk_rank,
+    f::DOUBLE / 100 AS final_pct, (f - h)::DOUBLE / 100 AS revision
+FROM rates
+"""

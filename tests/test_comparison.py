@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from surveyspark.operators.ordering import numbered_rows
-from surveyspark.plans import comparison, models
+from surveyspark.plans import comparison, health, models, revisions
 from surveyspark.plans.comparison_sql import EXPECTED_RISK_BY_DEVELOPER_TYPE_SQL
+from surveyspark.plans.health_sql import STATE_RATE_REVISIONS_SQL
 from tests.compare import assert_same
 
 
@@ -49,3 +50,23 @@ def test_spread_of_contributions_is_close_to_exact(spark):
     for share, value in ((0.05, age.p05), (0.25, age.p25), (0.5, age.p50), (0.75, age.p75),
                          (0.95, age.p95)):
         assert abs(value ** 2 - share * 30_000) <= 300
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_revisions_match_independent_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_same(revisions.state_rate_revisions_job(spark, data_dir), data_dir,
+                STATE_RATE_REVISIONS_SQL)
+
+
+def test_stored_counts_grow_by_new_files_only(spark, sf001, scratch):
+    lines, layout = health.health_lines(spark, sf001), health.health_layout(spark, sf001)
+    early = lines.where("received_at < timestamp '2023-10-01'").persist()
+    revisions.add_deliveries(early, layout, scratch)
+    # A broken copy of an earlier file must not be read again.
+    again = early.withColumn("line", F.lit("")).unionByName(lines.join(
+        early.select("source_file").distinct(), "source_file", "left_anti"))
+    counts = revisions.add_deliveries(again, layout, scratch)
+    whole = revisions.add_deliveries(lines, layout, f"{scratch}/whole")
+    assert counts.exceptAll(whole).isEmpty() and whole.exceptAll(counts).isEmpty()
+    assert revisions.add_deliveries(lines, layout, scratch).count() == whole.count()
