@@ -34,7 +34,8 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group.
 
-    Documents without an id keep one row for each distinct text.
+    Rows that share an id go or stay together, and rows equal in id and text keep
+    one. Documents without an id keep one row for each distinct text.
     """
     copies = near_duplicate_groups(docs).where("doc_id <> component_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(
@@ -42,7 +43,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents with a notable share of benchmark text."""
+    """Drop documents with a notable share of benchmark text.
+
+    Rows that share an id go or stay together; documents without an id stay.
+    """
     found = find_contamination(docs, read_table(spark, data_dir, "benchmark"))
     return docs.join(found.where("contaminated").select("doc_id"), "doc_id",
                      "left_anti").select(*docs.columns)
