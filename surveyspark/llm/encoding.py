@@ -30,6 +30,7 @@ SAMPLE_DOCUMENTS = 25_000  # about so many documents give the words that are enc
 TABLE_WORDS = 300_000  # and at most so many of their words are
 BUCKETS = 4096  # of the rank map: looking up a key of a map reads all its keys
 BLOCK_CHARS = 1 << 20
+BATCH_ROWS = 256  # texts whose ids a Python worker holds at once
 
 _SPLIT = regex.compile(SPLIT_PATTERN)
 
@@ -154,11 +155,18 @@ def _word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             names=["word"])
 
 
+def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``BATCH_ROWS`` at most."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, BATCH_ROWS):
+            yield batch.slice(start, BATCH_ROWS)
+
+
 def _look_up_batches(batches: Iterator[pa.RecordBatch], words: pa.Table
                      ) -> Iterator[pa.RecordBatch]:
     """Ids of each text, with a list of the words that still have to be encoded."""
     table = _WordTable(words)
-    for batch in batches:
+    for batch in _small_batches(batches):
         ids, rest = [], []
         for text in batch.column(1):
             ids.append(b"".join(table.look_up(w).tobytes() for w in split_words(text.as_py() or "")))
@@ -175,7 +183,7 @@ def _decoded(ids: bytes | None, pieces: list[bytes]) -> bytes:
 def _fill_batches(batches: Iterator[pa.RecordBatch], pieces: list[bytes] | None
                   ) -> Iterator[pa.RecordBatch]:
     """Put the ids of the remaining words in their places; decode them if there are ``pieces``."""
-    for batch in batches:
+    for batch in _small_batches(batches):
         filled = []
         for packed, rest in zip(batch.column(1).to_pylist(), batch.column(2)):
             ids = np.frombuffer(packed, dtype="<i4")

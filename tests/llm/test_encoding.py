@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from surveyspark.llm import encoding, packing
@@ -47,3 +48,14 @@ def test_blocks_split_like_the_whole_text(monkeypatch):
 def test_an_empty_table_has_no_rows(spark, ranks):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert encoding.decode_ids(encoding.encode_texts(docs, ranks), ranks).isEmpty()
+
+
+def test_large_batches_are_worked_on_in_small_parts(ranks, monkeypatch):
+    monkeypatch.setattr(encoding, "BATCH_ROWS", 3)
+    words = pa.table({"word": pa.array([b"a"], pa.binary()),
+                      "ids": pa.array([[7]], pa.list_(pa.int32()))})
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(8)), "text": ["a", "b", None, "a"] * 2})
+    found = list(encoding._look_up_batches(iter([batch]), words))
+    assert [b.num_rows for b in found] == [3, 3, 2]
+    assert [d for b in found for d in b["doc_id"].to_pylist()] == list(range(8))
+    assert [r for b in found for r in b["rest"].to_pylist()] == [[], [b"b"], [], []] * 2
