@@ -79,3 +79,18 @@ def test_report_on_known_counts(spark):
     assert rep["high_risk"].precision == 0.0 and rep["high_risk"].f1 == 0.0
     cells = confusion_matrix(none).collect()
     assert len(cells) == 4 and sum(r.n for r in cells) == 2
+
+
+def test_each_code_is_cut_from_its_line_once(spark):
+    line = "".join(f"{i:2d}" for i in range(1, 10))
+    lines = spark.createDataFrame([(1, line, "high_risk"), (2, "  " + line[2:], "low_risk"),
+                                   (3, line, "unknown"), (4, line[:-2] + " x", "low_risk"),
+                                   (5, None, "low_risk")],
+                                  f"{feat.KEY} long, line string, {feat.SEGMENT} string")
+    fact = lines.select(feat.KEY, feat.SEGMENT,
+                        *[F.substring("line", 2 * i + 1, 2).alias(c)
+                          for i, c in enumerate(feat.CODE_COLUMNS)])
+    found = feat.base_features(feat.training_rows(fact))
+    assert [tuple(r) for r in found.collect()] == [(1, *map(float, range(1, 10)), 1)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("substring(") == len(feat.CODE_COLUMNS)
