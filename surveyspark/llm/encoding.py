@@ -1,25 +1,24 @@
 """Encode texts with a byte-level BPE vocabulary, and decode the token ids.
 
-Words are encoded by Spark's higher-order functions: a word starts as an array
-of single bytes, and a fold merges the adjacent pair with the lowest rank until
-the rank map, a literal in the plan, knows none. Words of a sample of documents
-are encoded once and looked up; any other word is folded where it occurs, so the
-sample decides how fast texts are encoded, never how.
+A word starts as single bytes, and the adjacent pair with the lowest rank is merged
+until no pair has one. The frequent words of a sample of documents are encoded once
+and looked up; any other word is encoded where it occurs, so the sample decides how
+fast texts are encoded, never how.
 """
 
 from __future__ import annotations
 
 import base64
-import json
-import zlib
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
+from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyspark.llm.frequent import least_uses
@@ -28,7 +27,7 @@ from surveyspark.sources.tables import checkpointed, read_table
 
 SAMPLE_DOCUMENTS = 25_000  # about so many documents give the words that are encoded in advance
 TABLE_WORDS = 300_000  # and at most so many of their words are
-BUCKETS = 4096  # of the rank map: looking up a key of a map reads all its keys
+KEPT_WORDS = 20_000  # a task remembers the ids of so many other words
 BLOCK_CHARS = 1 << 20
 BATCH_ROWS = 256  # texts whose ids a Python worker holds at once
 
@@ -55,57 +54,25 @@ def split_words(text: str) -> Iterator[list[str]]:
         yield words
 
 
-def rank_map(ranks: dict[bytes, int]) -> Column:
-    """The ranks as a literal: maps in buckets, keys with one character for each byte."""
-    buckets: list[dict[str, int]] = [{} for _ in range(BUCKETS)]
-    for token, rank in ranks.items():
-        key = token.decode("latin-1")
-        buckets[zlib.crc32(key.encode()) % BUCKETS][key] = rank
-    return F.from_json(F.lit(json.dumps(buckets)), "array<map<string,int>>")
-
-
-def _bound(value: Column, body, kind: str = "array<int>") -> Column:
-    """``body(value)``, which has type ``kind``, with ``value`` computed once."""
-    return F.aggregate(F.array(value), F.lit(None).cast(kind), lambda _, bound: body(bound))
-
-
-def merged_ids(word: Column, ranks: Column) -> Column:
-    """Token ids of a binary ``word``: ranked merges, folded over its bytes."""
-    def rank(piece: Column) -> Column:
-        bucket = (F.crc32(piece.cast("binary")) % BUCKETS).cast("int")
-        return F.try_element_at(F.get(ranks, bucket), piece)
-
-    def merge(state: Column, _: Column) -> Column:
-        pieces, pairs = state["pieces"], state["pairs"]
-        lowest = F.array_min(pairs)
-
-        def merged_at(at: Column) -> Column:
-            both = F.concat(F.get(pieces, at - 1), F.get(pieces, at))
-            around = F.array(rank(F.concat(F.get(pieces, at - 2), both)),
-                             rank(F.concat(both, F.get(pieces, at + 1))))
-            return F.struct(
-                F.concat(F.slice(pieces, F.lit(1), at - 1), F.array(both),
-                         F.slice(pieces, at + 2, F.size(pieces))).alias("pieces"),
-                F.concat(F.slice(pairs, F.lit(1), at - 2), around,
-                         F.slice(pairs, at + 2, F.size(pairs))).alias("pairs"))
-
-        leftmost = F.array_position(pairs, lowest).cast("int")
-        return F.when(lowest.isNull(), state).otherwise(
-            _bound(leftmost, merged_at, "struct<pieces:array<string>,pairs:array<int>>"))
-
-    def fold(pieces: Column) -> Column:
-        pairs = F.zip_with(pieces, F.slice(pieces, F.lit(2), F.size(pieces)),
-                           lambda a, b: rank(F.concat(a, b)))
-        return F.aggregate(F.slice(pieces, F.lit(3), F.size(pieces)),
-                           F.struct(pieces.alias("pieces"), pairs.alias("pairs")), merge,
-                           lambda s: F.transform(F.array_compact(s["pieces"]), rank))
-
-    def encoded(letters: Column) -> Column:
-        end = F.array(F.lit(None).cast("string"))  # so that every pair has neighbours
-        return F.coalesce(F.when(rank(letters).isNotNull(), F.array(rank(letters))),
-                          _bound(F.concat(end, F.split(letters, ""), end), fold))
-
-    return _bound(F.decode(word, "ISO-8859-1"), encoded)
+def merged_ids(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Token ids of a word; the time grows little faster than its length."""
+    if word in ranks:
+        return [ranks[word]]
+    ends = list(range(1, len(word) + 1))  # of the piece that starts at each byte; 0: merged away
+    starts = list(range(-1, len(word)))  # of the piece that ends before each byte
+    pairs = [(ranks[pair], at, at + 2) for at in range(len(word) - 1)
+             if (pair := word[at:at + 2]) in ranks]
+    heapify(pairs)
+    while pairs:
+        _, at, end = heappop(pairs)
+        middle = ends[at]
+        if not middle or middle == len(word) or ends[middle] != end:
+            continue  # one of its pieces has been merged with another since
+        ends[at], ends[middle], starts[end] = end, 0, at
+        for first, last in ((starts[at], end), (at, ends[end] if end < len(word) else 0)):
+            if first >= 0 and last and (rank := ranks.get(word[first:last])) is not None:
+                heappush(pairs, (rank, first, last))
+    return [ranks[word[at:end]] for at, end in enumerate(ends) if end]
 
 
 def _gathered(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -180,24 +147,32 @@ def _decoded(ids: bytes | None, pieces: list[bytes]) -> bytes:
     return b"".join(map(pieces.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
 
 
-def _fill_batches(batches: Iterator[pa.RecordBatch], pieces: list[bytes] | None
+def _encode_words(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]
+                  ) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids = [merged_ids(word, ranks) for word in batch.column(0).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))],
+                                         names=["word", "ids"])
+
+
+def _fill_batches(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int], decoded: bool
                   ) -> Iterator[pa.RecordBatch]:
-    """Put the ids of the remaining words in their places; decode them if there are ``pieces``."""
+    """Encode the remaining words and put their ids in their places; decode all if ``decoded``."""
+    encode, pieces = lru_cache(KEPT_WORDS)(partial(merged_ids, ranks=ranks)), _pieces(ranks)
     for batch in _small_batches(batches):
         filled = []
         for packed, rest in zip(batch.column(1).to_pylist(), batch.column(2)):
             ids = np.frombuffer(packed, dtype="<i4")
             if len(rest):
-                more = rest.values
-                sizes = np.concatenate([np.ones(len(ids), np.int64),
-                                        pc.list_value_length(more).to_numpy()])
+                more = [encode(word) for word in rest.values.to_pylist()]
+                sizes = np.array([1] * len(ids) + [len(m) for m in more])
                 starts = np.cumsum(sizes) - sizes
                 at = np.where(ids < 0, len(ids) - 1 - ids, np.arange(len(ids)))
-                ids = _gathered(np.concatenate([ids, more.flatten().to_numpy()]),
-                                starts[at], sizes[at])
+                more = np.fromiter(chain.from_iterable(more), np.int32)
+                ids = _gathered(np.concatenate([ids, more]), starts[at], sizes[at])
             filled.append(ids.astype("<u4").tobytes())
         columns = [batch.column(0), pa.array(filled, pa.binary())]
-        if pieces is not None:
+        if decoded:
             columns.append(pa.array([_decoded(ids, pieces) for ids in filled], pa.binary()))
         yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "ids", "decoded"][:len(columns)])
 
@@ -210,22 +185,19 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int],
     has no ids, and repeated rows are encoded each on their own. ``decoded``
     adds the bytes that the ids stand for.
     """
-    rows, literal = docs.select("doc_id", "text"), rank_map(ranks)
+    rows = docs.select("doc_id", "text")
     share = min(1.0, sample_documents / max(1, rows.count()))
     sample = rows.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000))
                         < int(1_000_000 * share)).select("text")
     counts = checkpointed(sample.mapInArrow(_word_batches, "word binary").groupBy("word")
                           .agg(F.count("*").alias("uses")))
     words = counts.where(F.col("uses") >= least_uses(counts, TABLE_WORDS)).select(
-        "word", _bound(literal, lambda known: merged_ids(F.col("word"), known)).alias("ids"))
+        "word").mapInArrow(partial(_encode_words, ranks=ranks), "word binary, ids array<int>")
     id_type = rows.schema["doc_id"].dataType.simpleString()
     found = rows.mapInArrow(partial(_look_up_batches, words=words.toArrow()),
                             f"doc_id {id_type}, ids binary, rest array<binary>")
-    rest = _bound(literal, lambda known: F.transform("rest", lambda w: merged_ids(w, known)),
-                  "array<array<int>>")
-    return found.select("doc_id", "ids", rest.alias("rest")).mapInArrow(
-        partial(_fill_batches, pieces=_pieces(ranks) if decoded else None),
-        f"doc_id {id_type}, ids binary" + ", decoded binary" * decoded)
+    return found.mapInArrow(partial(_fill_batches, ranks=ranks, decoded=decoded),
+                            f"doc_id {id_type}, ids binary" + ", decoded binary" * decoded)
 
 
 def _pieces(ranks: dict[bytes, int]) -> list[bytes]:

@@ -59,3 +59,20 @@ def test_large_batches_are_worked_on_in_small_parts(ranks, monkeypatch):
     assert [b.num_rows for b in found] == [3, 3, 2]
     assert [d for b in found for d in b["doc_id"].to_pylist()] == list(range(8))
     assert [r for b in found for r in b["rest"].to_pylist()] == [[], [b"b"], [], []] * 2
+
+
+def test_long_words_are_encoded_in_little_more_than_linear_time(ranks):
+    tiktoken = pytest.importorskip("tiktoken")
+    encoder = tiktoken.Encoding("test", pat_str=packing.SPLIT_PATTERN, mergeable_ranks=ranks,
+                                special_tokens={})
+    looked_up = []
+
+    class Counted(dict):
+        def get(self, key, default=None):
+            looked_up.append(key)
+            return super().get(key, default)
+
+    letters = np.random.default_rng(3).choice(list("aeinrst漢é"), 20_000)
+    word = "".join(letters)  # made up for the test
+    assert encoding.merged_ids(word.encode(), Counted(ranks)) == encoder.encode_ordinary(word)
+    assert len(looked_up) < 2 * len(word.encode())
